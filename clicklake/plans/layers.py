@@ -8,7 +8,7 @@ layer starts from files, not from the lineage of the one before.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,7 +148,7 @@ def incremental_silver_run(
     spark: SparkSession,
     new_rows: DataFrame,
     silver_path: str,
-) -> int:
+) -> bool:
     """Adds one run's new bronze rows to the silver folder at ``silver_path``.
 
     The run's rows with a positive price are reduced to one per session and
@@ -156,26 +156,23 @@ def incremental_silver_run(
     ``product_name`` and are appended. Because existing keys are skipped, a
     run repeated after a stop adds nothing twice. Silver is only scanned
     from the run's earliest event time on, which Parquet statistics turn
-    into skipped row groups. Returns the number of rows appended.
+    into skipped row groups. Returns False when the run had no rows.
     """
-    candidates = dedup_events(price_above(new_rows, 0), SILVER_KEYS).cache()
-    try:
-        bounds = candidates.agg(F.min("event_time").alias("lo"), F.count(F.lit(1)).alias("n")).collect()[0]
-        if bounds["n"] == 0:
-            return 0
-        fresh = candidates
-        if _exists(spark, silver_path):
-            existing = (
-                spark.read.parquet(silver_path)
-                .where(F.col("event_time") >= F.lit(bounds["lo"]))
-                .select(*SILVER_KEYS)
-            )
-            fresh = candidates.join(existing, [F.col(k).eqNullSafe(existing[k]) for k in SILVER_KEYS], "left_anti")
-        out = fresh.withColumn("product_name", category_leaf("category_code"))
-        out.write.mode("append").parquet(silver_path)
-        return out.count()
-    finally:
-        candidates.unpersist()
+    positive = price_above(new_rows, 0)
+    lo = positive.agg(F.min("event_time").alias("lo")).collect()[0]["lo"]
+    if lo is None:
+        return False
+    fresh = dedup_events(positive, SILVER_KEYS)
+    if _exists(spark, silver_path):
+        existing = (
+            spark.read.parquet(silver_path)
+            .where(F.col("event_time") >= F.lit(lo))
+            .select(*[F.col(k).alias(f"_have_{k}") for k in SILVER_KEYS])
+        )
+        cond = [F.col(k).eqNullSafe(F.col(f"_have_{k}")) for k in SILVER_KEYS]
+        fresh = fresh.join(existing, cond, "left_anti")
+    fresh.withColumn("product_name", category_leaf("category_code")).write.mode("append").parquet(silver_path)
+    return True
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -202,19 +199,26 @@ def incremental_silver_refresh(
     spark: SparkSession,
     bronze_rows: DataFrame,
     root: str,
-    run_until: _dt.datetime,
-) -> int:
-    """One incremental run: bronze rows received after the stored mark, up to ``run_until``.
-
-    The mark lives in ``<root>/_watermark`` and moves only after the run's
-    rows are appended to ``<root>/silver``; a stop in between repeats the run,
-    whose already-present keys are then skipped.
+    run_ends: Sequence[_dt.datetime],
+) -> DataFrame:
+    """Runs incremental silver refreshes, one per entry of ``run_ends``.
+
+    A run takes the bronze rows received after the stored mark and up to its
+    end. The mark lives in ``<root>/_watermark`` and moves only after the
+    run's rows are appended to ``<root>/silver``: a stop in between repeats
+    the run, whose already-present keys are then skipped, and runs that
+    completed before a stop are not repeated. Returns silver read back.
     """
     mark_path = f"{root}/_watermark"
+    silver_path = f"{root}/silver"
     hwm = read_watermark(spark, mark_path)
-    batch = bronze_rows.where(F.col("received_at") <= F.lit(run_until))
-    if hwm is not None:
-        batch = batch.where(F.col("received_at") > F.lit(hwm))
-    added = incremental_silver_run(spark, batch, f"{root}/silver")
-    write_watermark(spark, mark_path, run_until)
-    return added
+    for run_until in sorted(run_ends):
+        if hwm is not None and run_until <= hwm:
+            continue
+        batch = bronze_rows.where(F.col("received_at") <= F.lit(run_until))
+        if hwm is not None:
+            batch = batch.where(F.col("received_at") > F.lit(hwm))
+        incremental_silver_run(spark, batch, silver_path)
+        write_watermark(spark, mark_path, run_until)
+        hwm = run_until
+    return spark.read.parquet(silver_path)

@@ -51,23 +51,49 @@ def ensure_schema(spark: SparkSession, name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where table ``name`` keeps its files: a folder of its database."""
+    db, table = name.split(".", 1) if "." in name else ("default", name)
+    root = spark.catalog.getDatabase(db).locationUri.rstrip("/")
+    return f"{root}/{table}"
+
+
 def overwrite_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replaces the catalog table ``name`` and reads it back.
 
-    A table folder left by an earlier session (whose catalog is gone) is
-    replaced as well, so a rerun in a new session gives one copy of the rows.
+    The rows are written as Parquet to the table's folder in its database,
+    and the catalog entry is then created (or refreshed) over that folder.
+    A folder left by an earlier session whose catalog is gone is replaced
+    too, so a rerun in a new session still gives one copy of the rows.
     """
     spark = _spark(df)
     ensure_schema(spark, name)
-    spark.conf.set("spark.sql.legacy.allowNonEmptyLocationInCTAS", "true")
-    writer = df.write.mode("overwrite").format("parquet")
+    path = table_location(spark, name)
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    writer.parquet(path)
+    if spark.catalog.tableExists(name):
+        same = spark.table(name).schema.simpleString() == df.schema.simpleString()
+        if same and not partition_by:
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        if _is_external(spark, name):
+            # Dropping an external table forgets the entry and keeps the files.
+            spark.sql(f"DROP TABLE {name}")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+def _is_external(spark: SparkSession, name: str) -> bool:
+    db, table = name.split(".", 1) if "." in name else ("default", name)
+    return spark.catalog.getTable(f"{db}.{table}").tableType == "EXTERNAL"
+
+
 def create_table_as(df: DataFrame, name: str, replace: bool = False) -> DataFrame:
     """Stores a query result as a new table.
 
