@@ -18,7 +18,7 @@ from clicklake.functions.columns import category_leaf
 from clicklake.operators.clean import dated_events, dedup_events, price_above, stamp_ingestion, valid_events
 from clicklake.operators.reports import brand_revenue, product_revenue
 from clicklake.plans.gold import category_metrics, daily_metrics, product_metrics
-from clicklake.sources.sinks import ensure_schema, overwrite_path, overwrite_table
+from clicklake.sources.sinks import ensure_schema, overwrite_path, overwrite_table, path_exists
 
 SILVER_KEYS = ("user_session", "event_time")
 
@@ -163,7 +163,7 @@ def incremental_silver_run(
     if lo is None:
         return False
     fresh = dedup_events(positive, SILVER_KEYS)
-    if _exists(spark, silver_path):
+    if path_exists(spark, silver_path):
         existing = (
             spark.read.parquet(silver_path)
             .where(F.col("event_time") >= F.lit(lo))
@@ -175,16 +175,9 @@ def incremental_silver_run(
     return True
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_watermark(spark: SparkSession, path: str) -> _dt.datetime | None:
     """The stored high-water mark of ``received_at``, or None before the first run."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     row = spark.read.parquet(path).agg(F.max("received_at").alias("hwm")).collect()[0]
     return row["hwm"]

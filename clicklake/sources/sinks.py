@@ -29,6 +29,14 @@ def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def overwrite_path(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replaces the Parquet data at ``path`` and reads it back."""
     writer = df.write.mode("overwrite")
