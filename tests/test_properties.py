@@ -23,6 +23,23 @@ def _multiset(rows):
     return sorted(map(repr, rows))
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_results_do_not_depend_on_partitioning(spark, odd, partitions):
+    from clicklake.operators import clean, windows
+    from clicklake.operators import reports as report_ops
+
+    base = spark.read.parquet(f"{odd}/shop_events_apr.parquet").select(*EVENT_COLUMNS)
+    shuffled = base.repartition(partitions)
+    for op in (
+        windows.running_spend,
+        windows.running_event_count,
+        lambda df: clean.dedup_events(df, ["user_session", "event_time"]),
+        report_ops.profile_events,
+        report_ops.event_type_stats,
+    ):
+        assert _multiset(op(shuffled).collect()) == _multiset(op(base).collect())
+
+
 def test_dedup_user_time_keeps_one_input_row_per_key(spark, odd):
     out = reports.dedup_events_user_time(spark, odd)
     con = duck(odd)
