@@ -19,7 +19,7 @@ from clicklake.jobs.common import APRIL, FEED, MARCH, dated_silver, events
 from clicklake.operators import clean, layout, reports
 from clicklake.plans import gold, layers
 from clicklake.schema import EVENT_SCHEMA
-from clicklake.session import fixed_dir, new_run_dir
+from clicklake.session import new_run_dir
 from clicklake.sources import feed, sinks
 from clicklake.sources.tables import read_table, table_path
 
@@ -55,7 +55,7 @@ def run_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_revenue_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folder-based raw copy, valid events and revenue by brand for April."""
-    root = fixed_dir(spark, "brand_revenue_layers")
+    root = new_run_dir(spark, "brand_revenue_layers")
     return layers.brand_pipeline(events(spark, data_dir, APRIL), root)
 
 
@@ -250,7 +250,7 @@ SILVER_NAMED_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("product
 def partition_silver_by_date_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lays ``silver_events_all`` out in one folder per date and event type."""
     combined = combine_silver_months(spark, data_dir)
-    return layout.write_partitioned(combined, fixed_dir(spark, "silver_events_all_part"))
+    return layout.write_partitioned(combined, new_run_dir(spark, "silver_events_all_part"))
 
 
 PARTITION_SILVER_BY_DATE_TYPE_SQL = COMBINE_SILVER_MONTHS_SQL
@@ -270,8 +270,7 @@ def purchase_lookup_by_day(
     On the laid-out folder the two equalities prune to a single folder.
     """
     if laid_out:
-        partition_silver_by_date_type(spark, data_dir)
-        table = layout.read_layout(spark, fixed_dir(spark, "silver_events_all_part"), SILVER_ALL_SCHEMA)
+        table = partition_silver_by_date_type(spark, data_dir)
     else:
         table = combine_silver_months(spark, data_dir)
     return clean.lookup_events(table, event_type, date)
@@ -285,7 +284,7 @@ SELECT * FROM ({COMBINE_SILVER_MONTHS_SQL}) WHERE event_type = 'purchase' AND ev
 def zorder_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compacts the laid-out silver events and clusters them on user and product."""
     laid_out = partition_silver_by_date_type(spark, data_dir)
-    return layout.write_zordered(laid_out, fixed_dir(spark, "silver_events_all_zorder"))
+    return layout.write_zordered(laid_out, new_run_dir(spark, "silver_events_all_zorder"))
 
 
 ZORDER_SILVER_SQL = COMBINE_SILVER_MONTHS_SQL

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clicklake.jobs.common import APRIL, both_months, events
 from clicklake.plans import features, models
-from clicklake.session import fixed_dir
+from clicklake.session import new_run_dir
 from clicklake.sources import sinks
 
 FEATURES = ["views", "cart_adds"]
@@ -54,15 +54,11 @@ def _split(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
     return models.complete_rows(train_test_split_products(spark, data_dir), [*cols, LABEL])
 
 
-def linear_model_path(spark: SparkSession) -> str:
-    return fixed_dir(spark, "models", "purchase_linear")
-
-
-def purchase_regression_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least squares of purchases on typed events and cart adds; held-out R squared."""
+def fit_and_save_linear(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Fits the linear purchase model, saves it to ``model_dir`` and reports it."""
     data = _split(spark, data_dir, FEATURES)
     model = models.fit_linear(data.where(~F.col("is_test")), FEATURES, LABEL)
-    model.write().overwrite().save(linear_model_path(spark))
+    model.write().save(model_dir)
     intercept, coefs = models.linear_coefficients(model)
     r2 = models.evaluate_r2(model, data.where(F.col("is_test")), LABEL)
     return spark.createDataFrame(
@@ -71,11 +67,16 @@ def purchase_regression_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def purchase_regression_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares of purchases on typed events and cart adds; held-out R squared."""
+    return fit_and_save_linear(spark, data_dir, new_run_dir(spark, "purchase_linear_model"))
+
+
 def purchase_regression_forest(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """A 100-tree random forest of purchases; held-out R squared."""
     data = _split(spark, data_dir, FEATURES)
     model = models.fit_forest(data.where(~F.col("is_test")), FEATURES, LABEL, trees=trees, seed=42)
-    model.write().overwrite().save(fixed_dir(spark, "models", "purchase_forest"))
+    model.write().save(new_run_dir(spark, "purchase_forest_model"))
     r2 = models.evaluate_r2(model, data.where(F.col("is_test")), LABEL)
     return spark.createDataFrame([("random_forest", trees, r2)], "model_type string, num_trees int, r2 double")
 
@@ -83,14 +84,15 @@ def purchase_regression_forest(spark: SparkSession, data_dir: str, trees: int =
 def compare_purchase_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, tree and forest models of purchases on typed events alone, on one split."""
     split = train_test_split_products(spark, data_dir)
-    rows = models.compare_models(split, ["views"], LABEL, save_to=fixed_dir(spark, "models", "comparison"))
+    rows = models.compare_models(split, ["views"], LABEL, save_to=new_run_dir(spark, "purchase_model_comparison"))
     return spark.createDataFrame(rows, "run_name string, model_type string, params string, r2_score double")
 
 
 def purchase_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the saved linear model for every product, into ``gold.purchase_predictions``."""
-    purchase_regression_linear(spark, data_dir)
-    model = PipelineModel.load(linear_model_path(spark))
+    model_dir = new_run_dir(spark, "purchase_linear_model")
+    fit_and_save_linear(spark, data_dir, model_dir)
+    model = PipelineModel.load(model_dir)
     rows = models.complete_rows(spark.table("gold.product_ml_features"), FEATURES)
     rows = features.split_train_test(rows)
     scored = model.transform(rows).select("product_id", "is_test", "purchases", "prediction")

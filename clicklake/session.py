@@ -84,8 +84,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{output_root(spark)}/runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def fixed_dir(spark: SparkSession, *parts: str) -> str:
-    """A stable folder under the output root, replaced on every run."""
-    return "/".join([output_root(spark), *parts])
