@@ -145,6 +145,19 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
+def _hourly(events: DataFrame) -> DataFrame:
+    return (
+        events.groupBy(F.window("event_time", "1 hour"), "event_type")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "event_type",
+            "count",
+        )
+    )
+
+
 def hourly_event_counts(
     spark: SparkSession,
     source_dir: str,
@@ -152,28 +165,47 @@ def hourly_event_counts(
     checkpoint: str,
     delay: str = "6 hours",
     available_now: bool = True,
+    end_of_input: bool = False,
 ) -> DataFrame | StreamingQuery:
     """Events per UTC hour and event type, each hour written once after it closes.
 
     In append mode a window is emitted when the watermark (largest event
     time minus ``delay``) passes its end; later rows for it are dropped.
+    A drained stream never moves the watermark past its last ``delay`` of
+    event time, so those windows stay open. ``end_of_input`` declares the
+    input complete: after draining, the open windows are closed once by
+    :func:`close_open_windows` and returned with the rest.
     """
-    counts = (
-        file_stream(spark, source_dir)
-        .withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", "1 hour"), "event_type")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "event_type",
-            "count",
-        )
-    )
+    counts = _hourly(file_stream(spark, source_dir).withWatermark("event_time", delay))
     query = _run(counts.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint,
                  available_now)
     if not available_now:
         return query
+    emitted = _read_back(spark, output, HOURLY_SCHEMA)
+    if not end_of_input:
+        return emitted
+    return emitted.unionByName(close_open_windows(spark, source_dir, f"{output}_closed_at_end", delay))
+
+
+def close_open_windows(spark: SparkSession, source_dir: str, output: str, delay: str = "6 hours") -> DataFrame:
+    """The hourly windows a finished stream left open, counted from the complete input.
+
+    The final watermark is the largest event time minus ``delay``. Spark
+    drops a late row only when its window's end is at or behind the
+    watermark, and the watermark only rises, so a window ending after the
+    final watermark has lost no row: its count is the count of all its
+    input rows. Only rows of the last ``delay`` plus one hour are read (the
+    filter reaches the Parquet scan). The result replaces ``output``, so
+    closing twice gives the same rows.
+    """
+    rows = spark.read.schema(EVENT_SCHEMA).parquet(source_dir)
+    latest = rows.agg(F.max("event_time").alias("t")).collect()[0]["t"]
+    if latest is None:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    final_watermark = F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+    recent = rows.where(F.col("event_time") > final_watermark - F.expr("INTERVAL 1 HOUR"))
+    still_open = _hourly(recent).where(F.col("window_end") > final_watermark)
+    still_open.write.mode("overwrite").parquet(output)
     return _read_back(spark, output, HOURLY_SCHEMA)
 
 
