@@ -36,23 +36,28 @@ def _running(
     ts: str,
     out_type: str,
 ) -> DataFrame:
-    bucketed = df.withColumn("_bucket", utc_hour_bucket(ts)).withColumn("_v", value)
-    inner = Window.partitionBy(user, "_bucket").orderBy(ts)
+    # The user key is split into a value with NULL replaced and a NULL flag, so
+    # the window, the bucket totals and the join all use the same plain keys:
+    # the join then reuses the window's partitioning instead of shuffling the
+    # rows a second time when the offsets are too large to broadcast.
+    keys = ["_ukey", "_unull", "_bucket"]
+    filler = F.lit(0).cast(df.schema[user].dataType)
+    bucketed = df.withColumns(
+        {
+            "_ukey": F.coalesce(F.col(user), filler),
+            "_unull": F.col(user).isNull(),
+            "_bucket": utc_hour_bucket(ts),
+            "_v": value,
+        }
+    )
+    inner = Window.partitionBy(*keys).orderBy(ts)
     local = bucketed.withColumn("_local", agg(F.col("_v")).over(inner))
 
-    per_bucket = bucketed.groupBy(user, "_bucket").agg(agg(F.col("_v")).alias("_bucket_total"))
-    earlier = Window.partitionBy(user).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        F.col(user).alias("_u"),
-        F.col("_bucket").alias("_b"),
-        F.sum(F.col("_bucket_total")).over(earlier).alias("_offset"),
-    )
+    per_bucket = bucketed.groupBy(*keys).agg(agg(F.col("_v")).alias("_bucket_total"))
+    earlier = Window.partitionBy("_ukey", "_unull").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, F.sum(F.col("_bucket_total")).over(earlier).alias("_offset"))
 
-    joined = local.join(
-        offsets,
-        F.col(user).eqNullSafe(F.col("_u")) & (F.col("_bucket") == F.col("_b")),
-        "inner",
-    )
+    joined = local.join(offsets, keys, "inner")
     both_null = F.col("_offset").isNull() & F.col("_local").isNull()
     total = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
     result = F.when(~both_null, total).cast(out_type)
