@@ -124,7 +124,6 @@ def apply_batches_with_history(
         .withColumn("_n0", F.coalesce(F.col("_n0"), F.lit(0)))
         .withColumn("_i", F.row_number().over(by_key))
         .withColumn("_next", F.lead("_batch").over(by_key))
-        .withColumn("_first", F.min("_batch").over(Window.partitionBy(*keys)))
         .withColumn("_c1", F.first("_c").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
     )
     open_before = (F.col("_n0") > 0) | (F.col("_i") > 1)
@@ -135,15 +134,12 @@ def apply_batches_with_history(
         )
         raise AmbiguousMergeError(f"open rows match several batch rows: {shown}")
 
+    # One left join gives every keyed table row its closing batch (NULL when no
+    # batch touches its key), so the table is read once here.
     first_close = info.where(F.col("_i") == 1).select(*keys, F.col("_batch").alias(VALID_TO))
-    untouched = table_keyed.join(touched, keys, "left_anti")
-    base = (
-        start_history(table.where(~present))
-        .unionByName(start_history(untouched))
-        .unionByName(
-            table_keyed.join(first_close, keys, "inner").select(
-                *cols, F.lit(0).cast("long").alias(VALID_FROM), F.col(VALID_TO)
-            )
+    base = start_history(table.where(~present)).unionByName(
+        table_keyed.join(first_close, keys, "left").select(
+            *cols, F.lit(0).cast("long").alias(VALID_FROM), F.col(VALID_TO).cast("long")
         )
     )
 

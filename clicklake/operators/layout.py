@@ -3,6 +3,12 @@
 Both writers keep every row and value; they only decide which rows share a
 file. Lookups then skip data by folder (partition filters) and by the
 min/max statistics Parquet keeps per file and row group.
+
+Rows are spread with Spark's ``REBALANCE``: hash partitioning on the
+partition columns, after which adaptive execution splits a partition that
+holds a large share of the rows (the views of a busy day) over several
+tasks and merges small ones. No extra pass over the data is needed to size
+the write, and ``maxRecordsPerFile`` caps each file.
 """
 
 from __future__ import annotations
@@ -14,31 +20,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+DEFAULT_ROWS_PER_FILE = 1_000_000
+
 
-def _target_partitions(df: DataFrame, rows_per_file: int) -> int:
-    # The count is one cheap aggregate; it sizes the files of the write.
-    n = df.count()
-    return max(1, -(-n // rows_per_file))
+def _rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    return df.hint("rebalance", *[F.col(c) for c in by])
 
 
 def write_partitioned(
     df: DataFrame,
     path: str,
     by: Sequence[str] = ("event_date", "event_type"),
-    rows_per_file: int = 1_000_000,
+    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
 ) -> DataFrame:
     """Writes ``df`` to ``path`` with one folder per value combination of ``by``.
 
-    The rows are range-partitioned on ``by`` first: every task writes a
-    contiguous run of folders, and a folder holding a large share of the
-    rows (the views of a busy day) is split over several tasks instead of
-    being hashed into one. Values, NULLs and padded strings included, come
-    back unchanged because the folder is read with the original schema.
+    Each task writes the folders hashed to it, usually one file per folder;
+    values, NULLs and padded strings included, come back unchanged because
+    the folder is read with the original schema.
     """
     by = list(by)
-    n = _target_partitions(df, rows_per_file)
-    ordered = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by]).sortWithinPartitions(*by)
-    ordered.write.mode("overwrite").partitionBy(*by).parquet(path)
+    ordered = _rebalanced(df, by).sortWithinPartitions(*by)
+    ordered.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy(*by).parquet(path)
     return read_layout(df.sparkSession, path, df.schema)
 
 
@@ -47,17 +50,16 @@ def read_layout(spark, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def quantile_buckets(df: DataFrame, column: str, bits: int, rel_error: float = 0.001) -> list[float]:
-    """Split points cutting ``column`` into ``2**bits`` equal-count buckets.
+def quantile_buckets(df: DataFrame, columns: Sequence[str], bits: int, rel_error: float = 0.001) -> list[list[float]]:
+    """Per column, split points cutting it into ``2**bits`` equal-count buckets.
 
-    Only the ``2**bits - 1`` quantiles come back to the driver, whatever the
-    table size.
+    One pass computes every column's quantile sketch; only the
+    ``2**bits - 1`` cut points per column come back to the driver.
     """
     n = 1 << bits
     probs = [i / n for i in range(1, n)]
-    qs = df.approxQuantile(column, probs, rel_error)
-    cuts = sorted({float(q) for q in qs if q is not None})
-    return [-float("inf"), *cuts, float("inf")]
+    per_column = df.approxQuantile(list(columns), probs, rel_error)
+    return [[-float("inf"), *sorted({float(q) for q in qs if q is not None}), float("inf")] for qs in per_column]
 
 
 def _bucket(df: DataFrame, column: str, splits: list[float], out: str) -> DataFrame:
@@ -84,9 +86,10 @@ def with_z_order(df: DataFrame, cols: Sequence[str] = ("user_id", "product_id"),
     the code. NULLs take bucket ``2**bits`` (past the last real bucket).
     """
     a, b = cols
+    splits_a, splits_b = quantile_buckets(df, [a, b], bits)
     out = df
-    for c, name in ((a, "_za"), (b, "_zb")):
-        out = _bucket(out, c, quantile_buckets(df, c, bits), name)
+    for c, splits, name in ((a, splits_a, "_za"), (b, splits_b, "_zb")):
+        out = _bucket(out, c, splits, name)
         out = out.withColumn(name, F.coalesce(F.col(name), F.lit(float(1 << bits))).cast("long"))
     return out.withColumn("_z", interleave_bits(F.col("_za"), F.col("_zb"), bits + 1)).drop("_za", "_zb")
 
@@ -96,21 +99,19 @@ def write_zordered(
     path: str,
     cols: Sequence[str] = ("user_id", "product_id"),
     by: Sequence[str] = ("event_date", "event_type"),
-    rows_per_file: int = 1_000_000,
+    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
     bits: int = 8,
 ) -> DataFrame:
     """Rewrites a partitioned table into fewer, larger files clustered on ``cols``.
 
-    Rows get a Z-order code of their two columns; the data is then
-    range-partitioned on the partition columns and the code, and sorted the
-    same way inside each task. Every output file therefore covers one narrow
-    slice of the code inside one folder, which bounds both columns. The
+    Rows get a Z-order code of their two columns. Each folder's rows go to
+    one task (or a few, for a folder adaptive execution splits), which sorts
+    them by the code and cuts a new file every ``rows_per_file`` rows: every
+    file covers one narrow slice of the code, which bounds both columns. The
     partition layout, rows and values are unchanged.
     """
     by = list(by)
-    n = _target_partitions(df, rows_per_file)
     coded = with_z_order(df, cols, bits)
-    keys = [F.col(c).asc_nulls_first() for c in by] + [F.col("_z")]
-    ordered = coded.repartitionByRange(n, *keys).sortWithinPartitions(*by, "_z").drop("_z")
-    ordered.write.mode("overwrite").partitionBy(*by).parquet(path)
+    ordered = _rebalanced(coded, by).sortWithinPartitions(*by, "_z").drop("_z")
+    ordered.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy(*by).parquet(path)
     return read_layout(df.sparkSession, path, df.schema)

@@ -170,6 +170,32 @@ def test_zorder_narrows_file_ranges(spark, sf01):
     assert sum(widths) / len(widths) < full
 
 
+def _file_spans(df, cols):
+    spans = df.withColumn("f", F.input_file_name()).groupBy("f").agg(
+        *[(F.max(c) - F.min(c)).alias(c) for c in cols]
+    )
+    return spans.collect()
+
+
+def test_zorder_files_span_narrow_ranges_of_both_columns(spark, sf01):
+    import tempfile
+
+    cols = ["user_id", "product_id"]
+    rows = spark.read.parquet(f"{sf01}/shop_events_apr.parquet").select(*EVENT_COLUMNS)
+    rows = rows.where("user_id IS NOT NULL").withColumn("part", F.lit(1))
+    folder = tempfile.mkdtemp(prefix="clicklake-zorder-")
+    plain = layout.write_partitioned(rows, f"{folder}/plain", by=["part"], rows_per_file=1000)
+    clustered = layout.write_zordered(rows, f"{folder}/z", cols, by=["part"], rows_per_file=1000)
+    assert _multiset(clustered.collect()) == _multiset(plain.collect())
+    full = {c: rows.agg(F.max(c) - F.min(c)).collect()[0][0] for c in cols}
+
+    def mean_span(df):
+        spans = _file_spans(df, cols)
+        return sum(sum(r[c] / full[c] for c in cols) for r in spans) / len(spans)
+
+    assert mean_span(clustered) < 0.5 * mean_span(plain)
+
+
 def test_interleave_bits_orders_like_morton(spark):
     df = spark.createDataFrame([(a, b) for a in range(4) for b in range(4)], "a long, b long")
     z = {(r["a"], r["b"]): r["z"] for r in df.select("a", "b", layout.interleave_bits(F.col("a"), F.col("b"), 2).alias("z")).collect()}
