@@ -257,3 +257,24 @@ def approx_median_price_by_category(spark: SparkSession, data_dir: str) -> DataF
 def approx_distinct_users_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per event type over both months."""
     return sketches.approx_distinct_users(both_months(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date and event type over both months: events by how late they arrived."""
+    return reports.late_arrivals(both_months(spark, data_dir))
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH e AS (
+  SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, event_type,
+         epoch_us(received_at) - epoch_us(event_time) AS late
+  FROM (SELECT * FROM shop_events_mar UNION ALL SELECT * FROM shop_events_apr)
+)
+SELECT event_date, event_type, count(*) AS events,
+       count(*) FILTER (WHERE late < 60000000) AS under_1m,
+       count(*) FILTER (WHERE late >= 60000000 AND late < 3600000000) AS under_1h,
+       count(*) FILTER (WHERE late >= 3600000000 AND late < 21600000000) AS under_6h,
+       count(*) FILTER (WHERE late >= 21600000000 AND late < 172800000000) AS under_48h,
+       count(*) FILTER (WHERE late >= 172800000000) AS over_48h
+FROM e GROUP BY event_date, event_type
+"""

@@ -21,6 +21,7 @@ from clicklake.functions.columns import (
     is_type,
     is_weekend,
     percent_rate,
+    utc_date,
 )
 from clicklake.schema import MONEY_SUM
 
@@ -235,6 +236,39 @@ def top_products_combined(metrics: DataFrame, k: int = 10) -> DataFrame:
     ).limit(k)
 
 
+#: Lateness bands of :func:`late_arrivals`: (column, upper bound in seconds).
+LATENESS_BANDS = (
+    ("under_1m", 60),
+    ("under_1h", 3_600),
+    ("under_6h", 21_600),
+    ("under_48h", 172_800),
+)
+
+
+def late_arrivals(df: DataFrame) -> DataFrame:
+    """Per UTC event date and event type: events by how late they were received.
+
+    Lateness is ``received_at - event_time``. Each row counts in exactly one
+    band (under a minute, an hour, six hours, 48 hours, or later), so the
+    bands add up to ``events``. The six-hour and 48-hour bands are the
+    watermark delays of the streaming jobs: ``over_48h`` is what the
+    streaming dedup may drop.
+    """
+    lateness = F.unix_micros("received_at") - F.unix_micros("event_time")
+    bands = []
+    lower = None
+    for name, upper in LATENESS_BANDS:
+        cond = lateness < F.lit(upper * 1_000_000)
+        if lower is not None:
+            cond = cond & (lateness >= F.lit(lower * 1_000_000))
+        bands.append(F.count_if(cond).alias(name))
+        lower = upper
+    bands.append(F.count_if(lateness >= F.lit(lower * 1_000_000)).alias("over_48h"))
+    return df.groupBy(utc_date("event_time").alias("event_date"), "event_type").agg(
+        F.count(F.lit(1)).alias("events"), *bands
+    )
+
+
 def top_products(metrics: DataFrame, k: int = 100) -> DataFrame:
     """Products with positive revenue, highest first, cut at ``k``."""
     return (
