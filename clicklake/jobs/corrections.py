@@ -50,17 +50,44 @@ def dedup_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(merged, "dedup_merge_events", EVENT_SCHEMA)
 
 
-def corrected_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The April table's row history after batches 1 to 12, written and read back."""
+HISTORY_TABLE = "shop_events_apr_history"
+
+
+def _history_source(data_dir: str) -> str:
+    return f"row history of {data_dir.rstrip('/')}"
+
+
+def merge_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applies the twelve correction batches in order, keeping every row version.
+
+    The history is written to a new folder and registered as the catalog
+    table ``shop_events_apr_history``, whose description names the data
+    folder it was built from.
+    """
     hist = history.apply_batches_with_history(
         events(spark, data_dir, APRIL), corrections(spark, data_dir), SESSION_KEYS, "batch_id"
     )
-    return _store(hist, "merge_with_history", HISTORY_SCHEMA)
+    path = new_run_dir(spark, "merge_with_history")
+    hist.write.mode("errorifexists").parquet(path)
+    if spark.catalog.tableExists(HISTORY_TABLE):
+        # The entry is external: dropping it forgets the old folder, keeping its files.
+        spark.sql(f"DROP TABLE {HISTORY_TABLE}")
+    spark.catalog.createTable(
+        HISTORY_TABLE, path=path, source="parquet", schema=HISTORY_SCHEMA, description=_history_source(data_dir)
+    )
+    return spark.table(HISTORY_TABLE)
 
 
-def merge_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applies the twelve correction batches in order, keeping every row version."""
-    return corrected_history(spark, data_dir)
+def corrected_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history written by :func:`merge_with_history` for ``data_dir``.
+
+    Reuses the registered table when it was built from the same folder, and
+    builds it otherwise.
+    """
+    if spark.catalog.tableExists(HISTORY_TABLE):
+        if spark.catalog.getTable(HISTORY_TABLE).description == _history_source(data_dir):
+            return spark.table(HISTORY_TABLE)
+    return merge_with_history(spark, data_dir)
 
 
 def events_as_of_version(spark: SparkSession, data_dir: str, version: int = 6) -> DataFrame:
