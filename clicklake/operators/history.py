@@ -86,6 +86,7 @@ def apply_batches_with_history(
     batches: DataFrame,
     keys: Sequence[str] = ("user_session", "event_time"),
     batch_col: str = "batch_id",
+    copy_chunk: int = 1_000_000,
 ) -> DataFrame:
     """History of ``table`` after upserting each batch in ``batch_col`` order.
 
@@ -127,10 +128,19 @@ def apply_batches_with_history(
         .withColumn("_c1", F.first("_c").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
     )
     open_before = (F.col("_n0") > 0) | (F.col("_i") > 1)
-    bad = info.where(open_before & (F.col("_c") > 1)).select(*keys, "_batch", "_c").limit(5).collect()
-    if bad:
+    ambiguous = open_before & (F.col("_c") > 1)
+    copies = F.when((F.col("_n0") == 0) & (F.col("_i") == 1), F.lit(1)).otherwise(
+        F.when(F.col("_n0") > 0, F.col("_n0")).otherwise(F.col("_c1"))
+    )
+    stats = info.agg(
+        F.count_if(ambiguous).alias("bad"),
+        F.max(copies).alias("most"),
+        F.sum(F.ceil(copies / F.lit(copy_chunk))).alias("chunks"),
+    ).collect()[0]
+    if stats["bad"]:
+        sample = info.where(ambiguous).select(*keys, "_batch", "_c").limit(5).collect()
         shown = "; ".join(
-            f"batch {r['_batch']}: " + ", ".join(f"{k}={r[k]}" for k in keys) + f" ({r['_c']} rows)" for r in bad
+            f"batch {r['_batch']}: " + ", ".join(f"{k}={r[k]}" for k in keys) + f" ({r['_c']} rows)" for r in sample
         )
         raise AmbiguousMergeError(f"open rows match several batch rows: {shown}")
 
@@ -143,13 +153,18 @@ def apply_batches_with_history(
         )
     )
 
-    copies = F.when((F.col("_n0") == 0) & (F.col("_i") == 1), F.lit(1)).otherwise(
-        F.when(F.col("_n0") > 0, F.col("_n0")).otherwise(F.col("_c1"))
-    )
-    opened = (
-        src_keyed.join(info.select(*keys, "_batch", "_next", copies.alias("_copies")), [*keys, "_batch"], "inner")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .select(*cols, F.col("_batch").alias(VALID_FROM), F.col("_next").cast("long").alias(VALID_TO))
+    # A key held by many table rows reopens that many copies. The copies are
+    # first cut into chunks of ``copy_chunk``; when some key needs more than
+    # one chunk, the chunks are spread over tasks before they are expanded,
+    # so no single task writes a hot key's copies alone.
+    pending = src_keyed.join(
+        info.select(*keys, "_batch", "_next", copies.alias("_copies")), [*keys, "_batch"], "inner"
+    ).withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(copy_chunk)))))
+    if (stats["most"] or 0) > copy_chunk:
+        pending = pending.repartition(int(stats["chunks"]))
+    in_chunk = F.least(F.lit(copy_chunk), F.col("_copies") - F.col("_chunk") * F.lit(copy_chunk))
+    opened = pending.withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk.cast("int")))).select(
+        *cols, F.col("_batch").alias(VALID_FROM), F.col("_next").cast("long").alias(VALID_TO)
     )
     unkeyed = src.where(~present).select(
         *cols, F.col("_batch").alias(VALID_FROM), F.lit(None).cast("long").alias(VALID_TO)

@@ -6,7 +6,7 @@ hold a large share of the table, so that task would hold a third of the data.
 
 Instead the running total is computed in two levels:
 
-1. Each user's timeline is cut into hour buckets. The window runs per
+1. Each user's timeline is cut into time buckets (an hour by default). The window runs per
    ``(user, bucket)``, with the default RANGE frame so rows at the same time
    share one value, giving the running total inside the bucket.
 2. The totals of whole buckets are aggregated (a small table: one row per
@@ -24,7 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clicklake.functions.columns import utc_hour_bucket
+#: Default width of the time buckets that split a user's timeline (seconds).
+#: Narrower buckets spread a very busy user over more tasks at the price of a
+#: larger table of bucket totals.
+HOUR = 3600
 
 
 def _running(
@@ -35,6 +38,7 @@ def _running(
     user: str,
     ts: str,
     out_type: str,
+    bucket_seconds: int,
 ) -> DataFrame:
     # The user key is split into a value with NULL replaced and a NULL flag, so
     # the window, the bucket totals and the join all use the same plain keys:
@@ -46,7 +50,7 @@ def _running(
         {
             "_ukey": F.coalesce(F.col(user), filler),
             "_unull": F.col(user).isNull(),
-            "_bucket": utc_hour_bucket(ts),
+            "_bucket": F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)),
             "_v": value,
         }
     )
@@ -64,9 +68,14 @@ def _running(
     return joined.select(*df.columns, result.alias(out))
 
 
-def running_event_count(df: DataFrame, user: str = "user_id", ts: str = "event_time") -> DataFrame:
+def running_event_count(
+    df: DataFrame,
+    user: str = "user_id",
+    ts: str = "event_time",
+    bucket_seconds: int = HOUR,
+) -> DataFrame:
     """Adds ``cumulative_events``: rows of the same user at or before this time."""
-    return _running(df, F.lit(1), "cumulative_events", F.count, user, ts, "long")
+    return _running(df, F.lit(1), "cumulative_events", F.count, user, ts, "long", bucket_seconds)
 
 
 def running_spend(
@@ -74,6 +83,7 @@ def running_spend(
     user: str = "user_id",
     ts: str = "event_time",
     event_types: list[str] | None = None,
+    bucket_seconds: int = HOUR,
 ) -> DataFrame:
     """Adds ``running_total_spend``: the user's price sum up to this time.
 
@@ -83,4 +93,4 @@ def running_spend(
     value = F.col("price")
     if event_types is not None:
         value = F.when(F.col("event_type").isin(event_types), value)
-    return _running(df, value, "running_total_spend", F.sum, user, ts, "decimal(22,2)")
+    return _running(df, value, "running_total_spend", F.sum, user, ts, "decimal(22,2)", bucket_seconds)

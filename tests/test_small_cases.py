@@ -224,7 +224,18 @@ def test_closed_form_history_matches_stepwise(spark, kv):
     step = history.start_history(target)
     for b in (1, 2, 4):
         step = history.upsert_with_history(step, batches.where(F.col("batch_id") == b).drop("batch_id"), ["k"], b)
-    assert sorted(map(tuple, closed.collect()), key=repr) == sorted(map(tuple, step.collect()), key=repr)
+    expected = sorted(map(tuple, step.collect()), key=repr)
+    assert sorted(map(tuple, closed.collect()), key=repr) == expected
+    # Chunks of one copy force the path that spreads a hot key's copies.
+    spread = history.apply_batches_with_history(target, batches, ["k"], "batch_id", copy_chunk=1)
+    assert sorted(map(tuple, spread.collect()), key=repr) == expected
+
+
+def test_running_totals_do_not_depend_on_bucket_width(small):
+    base = sorted(map(tuple, windows.running_spend(small).collect()), key=repr)
+    for seconds in (60, 86_400 * 30):
+        other = sorted(map(tuple, windows.running_spend(small, bucket_seconds=seconds).collect()), key=repr)
+        assert other == base
 
 
 def test_closed_form_history_detects_ambiguity(spark, kv):
