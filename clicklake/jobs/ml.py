@@ -24,6 +24,23 @@ def event_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.overwrite_table(features.event_features(events(spark, data_dir, APRIL)), "gold.ml_features_events")
 
 
+EVENT_FEATURES_TABLE_SQL = """
+WITH kept AS (SELECT * FROM shop_events_apr WHERE brand IS NOT NULL),
+b AS (SELECT brand, count(*) AS brand_event_count FROM kept GROUP BY brand),
+p AS (SELECT product_id, count(*) AS product_event_count,
+             CAST(sum(price) AS DOUBLE) / NULLIF(count(price), 0) AS product_avg_price
+      FROM kept GROUP BY product_id)
+SELECT k.product_id, k.event_type, k.price,
+       CAST(hour(timezone('UTC', k.event_time)) AS INTEGER) AS hour_of_day,
+       CAST(dayofweek(timezone('UTC', k.event_time)) + 1 AS INTEGER) AS day_of_week,
+       CASE WHEN dayofweek(timezone('UTC', k.event_time)) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
+       b.brand_event_count, p.product_event_count, p.product_avg_price,
+       CASE WHEN b.brand_event_count < 5 THEN 'low' WHEN b.brand_event_count < 20 THEN 'medium' ELSE 'high' END
+         AS user_activity_bucket
+FROM kept k JOIN b ON k.brand = b.brand JOIN p ON k.product_id = p.product_id
+"""
+
+
 def product_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product typed events, cart adds and purchases over both months."""
     return sinks.overwrite_table(features.product_ml_features(both_months(spark, data_dir)), "gold.product_ml_features")

@@ -126,6 +126,47 @@ def test_history_open_rows_equal_stepwise_merges(spark, sf001):
     assert _multiset(history.as_of_version(hist, 0).collect()) == _multiset(apr.collect())
 
 
+def test_bronze_ingest_stamps_one_time_and_keeps_rows(spark, odd):
+    import datetime as dt
+
+    start = dt.datetime.now(dt.timezone.utc).replace(microsecond=0) - dt.timedelta(seconds=1)
+    bronze = layers.bronze_ingest(spark, odd)
+    stamps = bronze.select("ingestion_ts").distinct().collect()
+    assert len(stamps) == 1
+    assert stamps[0][0].replace(tzinfo=dt.timezone.utc) >= start
+    apr = spark.read.parquet(f"{odd}/shop_events_apr.parquet").select(*EVENT_COLUMNS)
+    again = layers.bronze_ingest(spark, odd).select(*EVENT_COLUMNS)
+    assert again.exceptAll(apr).count() == 0 and apr.exceptAll(again).count() == 0
+
+
+def test_dedup_merge_row_count(spark, odd):
+    merged = corrections.dedup_merge_events(spark, odd)
+    con = duck(odd)
+    target = con.execute("SELECT count(*) FROM shop_events_apr").fetchone()[0]
+    unmatched_keys = con.execute(
+        """
+        SELECT count(*) FROM (SELECT DISTINCT user_id, event_time FROM event_corrections) c
+        WHERE NOT EXISTS (SELECT 1 FROM shop_events_apr t WHERE t.user_id = c.user_id AND t.event_time = c.event_time)
+        """
+    ).fetchone()[0]
+    assert merged.count() == target + unmatched_keys
+
+
+def test_corrected_metrics_match_stepwise_merges(spark, sf001):
+    from clicklake.operators import clean
+    from clicklake.plans import gold
+
+    apr = spark.read.parquet(f"{sf001}/shop_events_apr.parquet").select(*EVENT_COLUMNS)
+    corr = spark.read.parquet(f"{sf001}/event_corrections.parquet")
+    current = apr
+    for b in range(1, 13):
+        step = merge.upsert(current, corr.where(F.col("batch_id") == b), ["user_session", "event_time"])
+        current = spark.createDataFrame(step.collect(), apr.schema)
+    expected = gold.product_metrics(clean.valid_events(current))
+    got = corrections.corrected_product_metrics(spark, sf001)
+    assert _multiset(got.collect()) == _multiset(expected.collect())
+
+
 def test_load_report_and_counts(spark, sf001):
     report = corrections.load_history_report(spark, sf001).collect()
     assert [r["version"] for r in report] == list(range(12, -1, -1))
