@@ -32,6 +32,8 @@ POSITIVE_WORDS = {
     "quick": 0.5, "easy": 0.5, "works": 0.5, "worth": 1.0, "solid": 1.0, "reliable": 1.0,
     "comfortable": 1.0, "beautiful": 1.5, "pleased": 1.0, "satisfied": 1.0, "quality": 0.3,
     "sturdy": 1.0, "like": 0.5, "fine": 0.3, "ok": 0.2, "okay": 0.2, "glad": 1.0, "impressed": 1.5,
+    "better": 1.0, "perfectly": 1.5, "quickly": 0.5, "quiet": 0.5, "efficient": 1.0, "buy": 0.5,
+    "value": 0.5, "thanks": 0.5,
     "bien": 1.0, "bueno": 1.0, "excelente": 2.0, "gut": 1.0, "super": 1.0, "bon": 1.0, "parfait": 2.0,
 }
 NEGATIVE_WORDS = {
@@ -41,6 +43,7 @@ NEGATIVE_WORDS = {
     "returned": -1.0, "refund": -1.0, "defective": -2.0, "late": -0.5, "never": -0.5, "wrong": -1.0,
     "missing": -1.0, "damaged": -1.5, "fake": -1.5, "flimsy": -1.0, "stopped": -1.0, "noisy": -0.5,
     "problem": -1.0, "problems": -1.0, "issue": -0.5, "issues": -0.5, "annoying": -1.0,
+    "worse": -1.5, "loud": -0.5, "overpriced": -1.0, "leaks": -1.0, "cracked": -1.5,
     "malo": -1.5, "schlecht": -1.5, "mauvais": -1.5, "nul": -1.5,
 }
 # Words that flip the weight of the word after them.

@@ -331,6 +331,17 @@ def test_sentiment_labels_and_scores(spark):
     assert all(0.5 <= r["score"] <= 1.0 for r in scored.values())
 
 
+def test_sentiment_agrees_with_star_ratings(spark, sf01):
+    # Ratings are held out from the scorer; 1-2 stars count as negative, 4-5 as positive.
+    scored = text.score_review_sentiment(spark, sf01).where("rating IS NOT NULL AND rating <> 3")
+    rates = scored.groupBy((F.col("rating") >= 4).alias("positive")).agg(
+        F.avg((F.col("label") == "POSITIVE").cast("double")).alias("share_positive")
+    )
+    share = {r["positive"]: r["share_positive"] for r in rates.collect()}
+    balanced_accuracy = (share[True] + (1 - share[False])) / 2
+    assert balanced_accuracy >= 0.6
+
+
 def test_export_one_record_per_distinct_text(spark, odd):
     out = text.export_sentiment_predictions(spark, odd)
     con = duck(odd)
