@@ -19,7 +19,7 @@ def approx_distinct_users(df: DataFrame, by: str = "event_type", rsd: float = 0.
     return df.groupBy(by).agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
 
 
-def approx_median_price(df: DataFrame, by: str = "category_code", accuracy: int = 10_000) -> DataFrame:
+def approx_median_price(df: DataFrame, by: str = "category_code", accuracy: int = 1_000) -> DataFrame:
     """Approximate median positive price per non-NULL group, and the exact count.
 
     ``percentile_approx`` returns one of the group's prices whose rank is
