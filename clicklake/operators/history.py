@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clicklake.operators.merge import AmbiguousMergeError, check_unambiguous, keys_present
+from clicklake.operators.merge import AmbiguousMergeError, check_unambiguous, keys_present, matched_keys
+from clicklake.session import materialize
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -51,7 +52,8 @@ def upsert_with_history(
     cols = [c for c in history.columns if c not in (VALID_FROM, VALID_TO)]
     src = source.select(*cols)
     open_rows = history.where(F.col(VALID_TO).isNull())
-    check_unambiguous(open_rows.select(*cols), src, keys)
+    hits = matched_keys(open_rows.select(*cols), src, keys)
+    check_unambiguous(src, hits, keys)
 
     present = keys_present(keys)
     closed_before = history.where(F.col(VALID_TO).isNotNull())
@@ -70,9 +72,7 @@ def upsert_with_history(
     reopened = joined.where(matched).select(
         *[F.col(f"_src.{c}").alias(c) for c in cols], v.alias(VALID_FROM), F.lit(None).cast("long").alias(VALID_TO)
     )
-    batch_keys = src.where(present).select(*keys).distinct()
-    matched_keys = open_rows.where(present).select(*keys).join(batch_keys, keys, "left_semi").distinct()
-    inserted = start_history(src.join(matched_keys, keys, "left_anti"), version)
+    inserted = start_history(src.join(hits, keys, "left_anti"), version)
     return (
         closed_before.unionByName(open_rows.where(~present))
         .unionByName(kept_or_closed)
@@ -127,6 +127,9 @@ def apply_batches_with_history(
         .withColumn("_next", F.lead("_batch").over(by_key))
         .withColumn("_c1", F.first("_c").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
     )
+    # One row per corrected key and batch: small, and used three times below,
+    # so it is computed once (one scan of the table for the key counts).
+    info = materialize(info)
     open_before = (F.col("_n0") > 0) | (F.col("_i") > 1)
     ambiguous = open_before & (F.col("_c") > 1)
     copies = F.when((F.col("_n0") == 0) & (F.col("_i") == 1), F.lit(1)).otherwise(

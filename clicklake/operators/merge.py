@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklake.operators.clean import dedup_events
+from clicklake.session import materialize
 
 
 class AmbiguousMergeError(RuntimeError):
@@ -33,7 +34,22 @@ def keys_present(keys: Sequence[str]) -> Column:
     return cond
 
 
-def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matched_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct batch keys that some target row holds, computed once.
+
+    This is the one probe of the large table against the batch keys (a
+    semi join; the batch side is broadcast when small). The result has at
+    most as many rows as the batch has keys, and is materialized so the
+    ambiguity check and the inserts both reuse it.
+    """
+    keys = list(keys)
+    present = keys_present(keys)
+    batch_keys = source.where(present).select(*keys).distinct()
+    hits = target.where(present).select(*keys).join(batch_keys, keys, "left_semi").distinct()
+    return materialize(hits)
+
+
+def ambiguous_keys(source: DataFrame, hits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Batch keys held by several batch rows and by at least one target row."""
     keys = list(keys)
     repeated = (
@@ -42,12 +58,15 @@ def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
         .agg(F.count(F.lit(1)).alias("source_rows"))
         .where(F.col("source_rows") > 1)
     )
-    return repeated.join(target.where(keys_present(keys)).select(*keys), keys, "left_semi")
+    return repeated.join(hits, keys, "left_semi")
 
 
-def check_unambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Raises :class:`AmbiguousMergeError` when a target row has several matches."""
-    sample = ambiguous_keys(target, source, keys).limit(5).collect()
+def check_unambiguous(source: DataFrame, hits: DataFrame, keys: Sequence[str]) -> None:
+    """Raises :class:`AmbiguousMergeError` when a target row has several matches.
+
+    ``hits`` are the batch keys some target row holds (:func:`matched_keys`).
+    """
+    sample = ambiguous_keys(source, hits, keys).limit(5).collect()
     if sample:
         shown = "; ".join(", ".join(f"{k}={row[k]}" for k in keys) for row in sample)
         raise AmbiguousMergeError(f"target rows match several batch rows: {shown}")
@@ -78,8 +97,9 @@ def upsert(
     keys = list(keys)
     cols = target.columns
     src = source.select(*cols)
+    hits = matched_keys(target, src, keys)
     if check:
-        check_unambiguous(target, src, keys)
+        check_unambiguous(src, hits, keys)
 
     present = keys_present(keys)
     passthrough = target.where(~present)
@@ -94,9 +114,7 @@ def upsert(
         *[F.when(F.col("_src").isNotNull(), F.col(f"_src.{c}")).otherwise(F.col(c)).alias(c) for c in cols]
     )
 
-    batch_keys = src.where(present).select(*keys).distinct()
-    matched_keys = candidates.select(*keys).join(batch_keys, keys, "left_semi").distinct()
-    inserted = src.join(matched_keys, keys, "left_anti")
+    inserted = src.join(hits, keys, "left_anti")
     return passthrough.unionByName(merged).unionByName(inserted)
 
 

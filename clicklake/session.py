@@ -68,6 +68,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return _strip_slash(sc.getCheckpointDir() or configured)
 
 
+def materialize(df):
+    """Computes a small derived table once and cuts its lineage.
+
+    The rows are written to the cluster's checkpoint folder (see
+    :func:`checkpoint_dir`), so later uses read them back instead of
+    recomputing them from the large tables they came from, and a lost
+    executor does not force that recomputation either.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Shared folder for path-based outputs, models and stream checkpoints.
 
