@@ -40,11 +40,20 @@ def write_partitioned(
     the folder is read with the original schema.
     """
     by = list(by)
-    ordered = _rebalanced(df, by).sortWithinPartitions(*by)
-    ordered.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy(*by).parquet(path)
+    ordered = _rebalanced(df, by)
+    if by:
+        ordered = ordered.sortWithinPartitions(*by)
+    _write(ordered, path, by, rows_per_file)
     return read_layout(df.sparkSession, path, df.schema)
 
 
+def _write(df: DataFrame, path: str, by: list[str], rows_per_file: int) -> None:
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    if by:
+        writer = writer.partitionBy(*by)
+    writer.parquet(path)
+
+
 def read_layout(spark, path: str, schema: T.StructType) -> DataFrame:
     """Reads a partitioned folder with a known schema (no type guessing)."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
@@ -104,14 +113,19 @@ def write_zordered(
 ) -> DataFrame:
     """Rewrites a partitioned table into fewer, larger files clustered on ``cols``.
 
-    Rows get a Z-order code of their two columns. Each folder's rows go to
-    one task (or a few, for a folder adaptive execution splits), which sorts
-    them by the code and cuts a new file every ``rows_per_file`` rows: every
-    file covers one narrow slice of the code, which bounds both columns. The
-    partition layout, rows and values are unchanged.
+    Rows get a Z-order code of their two columns and are range-partitioned
+    on the partition columns and the code, so every task holds one
+    contiguous slice of (folder, code) — a large folder is cut along the code,
+    not at random. The number of ranges comes from
+    ``spark.sql.shuffle.partitions`` and adaptive execution merges small
+    ones. Each task sorts its slice by the code and cuts a new file every
+    ``rows_per_file`` rows: every file covers a narrow range of the code,
+    which bounds both columns. The partition layout, rows and values are
+    unchanged.
     """
     by = list(by)
     coded = with_z_order(df, cols, bits)
-    ordered = _rebalanced(coded, by).sortWithinPartitions(*by, "_z").drop("_z")
-    ordered.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy(*by).parquet(path)
+    ranges = [F.col(c).asc_nulls_first() for c in by] + [F.col("_z")]
+    ordered = coded.repartitionByRange(*ranges).sortWithinPartitions(*by, "_z").drop("_z")
+    _write(ordered, path, by, rows_per_file)
     return read_layout(df.sparkSession, path, df.schema)
