@@ -8,7 +8,8 @@ layer starts from files, not from the lineage of the one before.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,20 +129,23 @@ def publish_layers(spark: SparkSession, raw: DataFrame) -> DataFrame:
         ensure_schema(spark, f"{db}.x")
     bronze_rows = overwrite_table(bronze(raw), "bronze.events")
     silver_rows = overwrite_table(dated_events(bronze_rows.drop("ingestion_ts")), "silver.events_clean")
-    tables: Mapping[str, tuple[str, DataFrame]] = {
-        "bronze.events": ("bronze", bronze_rows),
-        "silver.events_clean": ("silver", silver_rows),
-        "gold.product_metrics": ("gold", overwrite_table(product_metrics(silver_rows), "gold.product_metrics")),
-        "gold.category_metrics": ("gold", overwrite_table(category_metrics(silver_rows), "gold.category_metrics")),
-        "gold.daily_metrics": ("gold", overwrite_table(daily_metrics(silver_rows), "gold.daily_metrics")),
-    }
-    counts = None
-    for name, (layer, _) in tables.items():
-        row = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+    overwrite_table(product_metrics(silver_rows), "gold.product_metrics")
+    overwrite_table(category_metrics(silver_rows), "gold.category_metrics")
+    overwrite_table(daily_metrics(silver_rows), "gold.daily_metrics")
+    published = [
+        ("bronze", "bronze.events"),
+        ("silver", "silver.events_clean"),
+        ("gold", "gold.product_metrics"),
+        ("gold", "gold.category_metrics"),
+        ("gold", "gold.daily_metrics"),
+    ]
+    counts = [
+        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"
         )
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+        for layer, name in published
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def incremental_silver_run(
