@@ -152,7 +152,7 @@ def incremental_silver_run(
     spark: SparkSession,
     new_rows: DataFrame,
     silver_path: str,
-) -> bool:
+) -> _dt.datetime | None:
     """Adds one run's new bronze rows to the silver folder at ``silver_path``.
 
     The run's rows with a positive price are reduced to one per session and
@@ -160,23 +160,32 @@ def incremental_silver_run(
     ``product_name`` and are appended. Because existing keys are skipped, a
     run repeated after a stop adds nothing twice. Silver is only scanned
     from the run's earliest event time on, which Parquet statistics turn
-    into skipped row groups. Returns False when the run had no rows.
+    into skipped row groups. Returns the last ``received_at`` among the
+    run's rows (the new high-water mark), or None when it had none.
     """
-    positive = price_above(new_rows, 0)
-    lo = positive.agg(F.min("event_time").alias("lo")).collect()[0]["lo"]
-    if lo is None:
-        return False
-    fresh = dedup_events(positive, SILVER_KEYS)
-    if path_exists(spark, silver_path):
-        existing = (
-            spark.read.parquet(silver_path)
-            .where(F.col("event_time") >= F.lit(lo))
-            .select(*[F.col(k).alias(f"_have_{k}") for k in SILVER_KEYS])
-        )
-        cond = [F.col(k).eqNullSafe(F.col(f"_have_{k}")) for k in SILVER_KEYS]
-        fresh = fresh.join(existing, cond, "left_anti")
-    fresh.withColumn("product_name", category_leaf("category_code")).write.mode("append").parquet(silver_path)
-    return True
+    bounds = new_rows.agg(
+        F.max("received_at").alias("last"),
+        F.min(F.when(F.col("price") > 0, F.col("event_time"))).alias("lo"),
+    ).collect()[0]
+    if bounds["lo"] is not None:
+        fresh = dedup_events(price_above(new_rows, 0), SILVER_KEYS)
+        if path_exists(spark, silver_path):
+            existing = (
+                spark.read.parquet(silver_path)
+                .where(F.col("event_time") >= F.lit(bounds["lo"]))
+                .select(*[F.col(k).alias(f"_have_{k}") for k in SILVER_KEYS])
+            )
+            cond = [F.col(k).eqNullSafe(F.col(f"_have_{k}")) for k in SILVER_KEYS]
+            fresh = fresh.join(existing, cond, "left_anti")
+        fresh.withColumn("product_name", category_leaf("category_code")).write.mode("append").parquet(silver_path)
+    return _utc(bounds["last"])
+
+
+def _utc(ts: _dt.datetime | None) -> _dt.datetime | None:
+    """A collected timestamp (naive, in the local zone) as an aware UTC time."""
+    if ts is None:
+        return None
+    return ts.astimezone(_dt.timezone.utc)
 
 
 def read_watermark(spark: SparkSession, path: str) -> _dt.datetime | None:
@@ -184,7 +193,7 @@ def read_watermark(spark: SparkSession, path: str) -> _dt.datetime | None:
     if not path_exists(spark, path):
         return None
     row = spark.read.parquet(path).agg(F.max("received_at").alias("hwm")).collect()[0]
-    return row["hwm"]
+    return _utc(row["hwm"])
 
 
 def write_watermark(spark: SparkSession, path: str, hwm: _dt.datetime) -> None:
@@ -201,10 +210,11 @@ def incremental_silver_refresh(
     """Runs incremental silver refreshes, one per entry of ``run_ends``.
 
     A run takes the bronze rows received after the stored mark and up to its
-    end. The mark lives in ``<root>/_watermark`` and moves only after the
-    run's rows are appended to ``<root>/silver``: a stop in between repeats
-    the run, whose already-present keys are then skipped, and runs that
-    completed before a stop are not repeated. Returns silver read back.
+    end. The mark is the last ``received_at`` processed; it lives in
+    ``<root>/_watermark`` and moves only after the run's rows are appended
+    to ``<root>/silver``: a stop in between repeats the run, whose
+    already-present keys are then skipped, and rows processed before a stop
+    are not taken again. Returns silver read back.
     """
     mark_path = f"{root}/_watermark"
     silver_path = f"{root}/silver"
@@ -215,7 +225,8 @@ def incremental_silver_refresh(
         batch = bronze_rows.where(F.col("received_at") <= F.lit(run_until))
         if hwm is not None:
             batch = batch.where(F.col("received_at") > F.lit(hwm))
-        incremental_silver_run(spark, batch, silver_path)
-        write_watermark(spark, mark_path, run_until)
-        hwm = run_until
+        last = incremental_silver_run(spark, batch, silver_path)
+        if last is not None:
+            write_watermark(spark, mark_path, last)
+            hwm = last
     return spark.read.parquet(silver_path)
