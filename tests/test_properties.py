@@ -72,6 +72,26 @@ def test_incremental_refresh_matches_full_refine(spark, sf001):
     assert inc.select("user_session", "event_time").exceptAll(full.select("user_session", "event_time")).count() == 0
 
 
+def test_incremental_refresh_survives_a_stop(spark, sf001):
+    import datetime as dt
+    import tempfile
+
+    from clicklake.plans import layers as layer_plans
+
+    bronze = spark.read.parquet(f"{sf001}/shop_events_apr.parquet").select(*EVENT_COLUMNS)
+    utc = dt.timezone.utc
+    first = dt.datetime(2025, 4, 1, tzinfo=utc)
+    ends = [first + dt.timedelta(days=i + 1) - dt.timedelta(microseconds=1) for i in range(40)]
+    stopped = tempfile.mkdtemp(prefix="clicklake-incremental-")
+    layer_plans.incremental_silver_refresh(spark, bronze, stopped, ends[:12])
+    resumed = layer_plans.incremental_silver_refresh(spark, bronze, stopped, ends)
+    straight = layer_plans.incremental_silver_refresh(spark, bronze, tempfile.mkdtemp(prefix="clicklake-incremental-"), ends)
+    assert resumed.count() == straight.count()
+    keys = ["user_session", "event_time"]
+    assert resumed.groupBy(*keys).count().where("count > 1").count() == 0
+    assert resumed.select(*keys).exceptAll(straight.select(*keys)).count() == 0
+
+
 def test_run_layer_job_reports_counts(spark, sf001):
     rows = {r["layer"]: r for r in layers.run_layer_job(spark, sf001).collect()}
     assert rows["bronze"]["status"] == "Bronze Success"
