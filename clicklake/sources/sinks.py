@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicklake.session import materialize
+
 
 class SchemaMismatchError(ValueError):
     """A batch whose columns do not fit the target table."""
@@ -186,3 +188,37 @@ def append_checked_table(batch: DataFrame, name: str) -> DataFrame:
     check_append_schema(batch.schema, target_schema)
     conform_to(batch, target_schema).write.mode("append").insertInto(name)
     return spark.table(name)
+
+
+BUCKET_COLUMN = "bucket"
+
+
+def upsert_buckets(updates: DataFrame, path: str, key: str, buckets: int = 64) -> bool:
+    """Upserts rows by ``key`` into a Parquet folder kept in hash buckets of the key.
+
+    The folder is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
+    Only the buckets that ``updates`` touches are read and rewritten (with
+    dynamic partition overwrite): their current rows minus the updated keys,
+    plus the updates. The cost follows the touched buckets, not the whole
+    table. ``updates`` must hold one row per key; writing the same updates
+    twice gives the same folder. Returns False when there was nothing to do.
+    """
+    spark = _spark(updates)
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    staged = materialize(updates.withColumn(BUCKET_COLUMN, bucket))
+    touched = [r[BUCKET_COLUMN] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
+    if not touched:
+        return False
+    rows = staged
+    if path_exists(spark, path):
+        current = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
+        kept = current.join(staged.select(key), key, "left_anti")
+        # Materialized so the write below no longer reads the folder it replaces.
+        rows = materialize(kept.unionByName(staged))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COLUMN)
+        .parquet(path)
+    )
+    return True

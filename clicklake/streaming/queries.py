@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicklake.functions.columns import is_type, valid_event
 from clicklake.schema import EVENT_SCHEMA, FEED_SCHEMA, PARSED_FEED_SCHEMA
 from clicklake.sources import feed
-from clicklake.sources.sinks import path_exists
+from clicklake.sources.sinks import upsert_buckets
 
 DEFAULT_FILES_PER_TRIGGER = 4
 
@@ -250,38 +250,24 @@ REVENUE_SCHEMA = T.StructType(
 )
 
 
-def _latest_version(spark: SparkSession, log_path: str, before: int) -> int | None:
-    if not path_exists(spark, log_path):
-        return None
-    row = spark.read.parquet(log_path).where(F.col("version") < before).agg(F.max("version").alias("v")).collect()[0]
-    return row["v"]
-
-
-def point_table(spark: SparkSession, name: str, path: str) -> None:
-    """Makes catalog table ``name`` read the Parquet folder at ``path``."""
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet", schema=REVENUE_SCHEMA)
-
-
 def product_revenue_live(
     spark: SparkSession,
     source_dir: str,
     root: str,
     checkpoint: str,
     table: str = "product_revenue_live",
+    buckets: int = 64,
     available_now: bool = True,
 ) -> DataFrame | StreamingQuery:
     """A per-product table of valid events and purchase revenue, upserted every micro-batch.
 
-    The running totals live in the streaming state (update mode emits the
-    new totals of the products a batch touched). Each batch then writes a
-    new version of the table: the previous version minus the touched
-    products, plus their new totals, in ``<root>/v=<batch id>``; the catalog
-    table is pointed at it. A replayed batch rebuilds the same version from
-    the same predecessor, so every row is applied once.
+    The running totals live in the streaming state; update mode emits the
+    new totals of the products a batch touched. Each batch upserts them into
+    ``<root>/table`` with :func:`clicklake.sources.sinks.upsert_buckets`,
+    which rewrites only the hash buckets of ``product_id`` the batch touched.
+    The totals are absolute, so a batch replayed after a failure writes the
+    same rows again and every input row counts once. The catalog table
+    ``table`` reads the folder.
     """
     totals = (
         file_stream(spark, source_dir)
@@ -294,20 +280,18 @@ def product_revenue_live(
             ),
         )
     )
-    log_path = f"{root}/_versions"
+    path = f"{root}/table"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_version(spark, log_path, batch_id)
-        updates = batch.select(*REVENUE_SCHEMA.names)
-        if prev is not None:
-            old = spark.read.schema(REVENUE_SCHEMA).parquet(f"{root}/v={prev}")
-            updates = old.join(updates.select("product_id"), "product_id", "left_anti").unionByName(updates)
-        path = f"{root}/v={batch_id}"
-        updates.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(log_path)
-        point_table(spark, table, path)
+        if upsert_buckets(batch.select(*REVENUE_SCHEMA.names), path, "product_id", buckets):
+            if not spark.catalog.tableExists(table):
+                spark.catalog.createTable(table, path=path, source="parquet")
+            spark.catalog.recoverPartitions(table)
+            spark.catalog.refreshTable(table)
 
     query = _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
     if not available_now:
         return query
-    return spark.table(table) if spark.catalog.tableExists(table) else spark.createDataFrame([], REVENUE_SCHEMA)
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], REVENUE_SCHEMA)
+    return spark.table(table).select(*REVENUE_SCHEMA.names)
