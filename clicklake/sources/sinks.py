@@ -205,20 +205,27 @@ def upsert_buckets(updates: DataFrame, path: str, key: str, buckets: int = 64) -
     """
     spark = _spark(updates)
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    staged = materialize(updates.withColumn(BUCKET_COLUMN, bucket))
-    touched = [r[BUCKET_COLUMN] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
-    if not touched:
-        return False
-    rows = staged
-    if path_exists(spark, path):
-        current = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
-        kept = current.join(staged.select(key), key, "left_anti")
-        # Materialized so the write below no longer reads the folder it replaces.
-        rows = materialize(kept.unionByName(staged))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
-    return True
+    # The updates are reused three times below; keeping them for the call is
+    # enough (they are one batch of keys, and a lost block is recomputed).
+    staged = updates.withColumn(BUCKET_COLUMN, bucket).persist()
+    try:
+        touched = [r[BUCKET_COLUMN] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
+        if not touched:
+            return False
+        rows = staged
+        if path_exists(spark, path):
+            current = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
+            kept = current.join(staged.select(key), key, "left_anti")
+            # Materialized so the write below no longer reads the folder it replaces.
+            rows = materialize(kept.unionByName(staged))
+        (
+            rows.hint("rebalance", F.col(BUCKET_COLUMN))
+            .sortWithinPartitions(BUCKET_COLUMN)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COLUMN)
+            .parquet(path)
+        )
+        return True
+    finally:
+        staged.unpersist()

@@ -256,7 +256,7 @@ def product_revenue_live(
     root: str,
     checkpoint: str,
     table: str = "product_revenue_live",
-    buckets: int = 64,
+    buckets: int = 32,
     available_now: bool = True,
 ) -> DataFrame | StreamingQuery:
     """A per-product table of valid events and purchase revenue, upserted every micro-batch.
