@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,6 +25,7 @@ from clicklake.functions.columns import (
     utc_date,
 )
 from clicklake.schema import MONEY_SUM
+from clicklake.session import materialize
 
 FUNNEL_TYPES = ("view", "cart", "remove_from_cart", "purchase")
 FUNNEL_STAGES = ("view", "cart", "purchase")
@@ -116,13 +118,56 @@ def top_purchased_products(df: DataFrame, k: int = 5) -> DataFrame:
     ).limit(k)
 
 
+def exact_median(df: DataFrame, column: str, buckets: int = 1024) -> float | None:
+    """Exact median of the non-NULL values (mean of the two middle ones for an even count).
+
+    No task ever holds all values: the rows are first reduced to one count
+    per distinct value (combined map-side), the values are cut into about
+    ``buckets`` ranges at approximate quantiles, and only the per-range
+    totals (at most ``buckets`` rows) come to the driver. They tell which
+    range holds the middle rank; a window over that range's values alone
+    finds the value at that rank.
+    """
+    values = materialize(
+        df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted({float(q) for q in df.approxQuantile(column, probs, 1.0 / (4 * buckets)) if q is not None})
+    bucketizer = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_vd", outputCol="b")
+    values = bucketizer.transform(values.withColumn("_vd", F.col("v").cast("double"))).drop("_vd")
+    values = values.withColumn("b", F.col("b").cast("int"))
+    totals = sorted((r["b"], r["n"]) for r in values.groupBy("b").agg(F.sum("n").alias("n")).collect())
+    total = sum(n for _, n in totals)
+    if total == 0:
+        return None
+    middle = sorted({(total + 1) // 2, total // 2 + 1})
+    wanted, before, seen = {}, {}, 0
+    for b, n in totals:
+        for rank in middle:
+            if seen < rank <= seen + n:
+                wanted[rank] = b
+        before[b] = seen
+        seen += n
+    chosen = sorted(set(wanted.values()))
+    offsets = F.create_map(*[x for b in chosen for x in (F.lit(b), F.lit(before[b]))])
+    in_bucket = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = values.where(F.col("b").isin(chosen)).withColumn(
+        "upto", F.sum("n").over(in_bucket) + F.element_at(offsets, F.col("b"))
+    )
+    hits = []
+    for rank in middle:
+        row = ranked.where((F.col("upto") - F.col("n") < rank) & (F.col("upto") >= rank)).select("v").collect()
+        hits.append(row[0]["v"])
+    return float((hits[0] + hits[-1]) / 2)
+
+
 def profile_events(df: DataFrame) -> DataFrame:
     """One-row profile: counts, distinct brands and products, price statistics.
 
-    The median is exact and interpolated (``percentile``), whose buffer holds
-    one count per distinct price; prices have few distinct values, so this
-    stays small however many rows there are.
+    The median is exact and interpolated; see :func:`exact_median`, which
+    finds it without gathering the prices in one task.
     """
+    median = exact_median(df, "price")
     return df.agg(
         F.count(F.lit(1)).alias("total_events"),
         F.count_distinct("brand").alias("distinct_brands"),
@@ -130,7 +175,7 @@ def profile_events(df: DataFrame) -> DataFrame:
         exact_avg("price").alias("avg_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.percentile(F.col("price"), F.lit(0.5)).cast("double").alias("median_price"),
+        F.lit(median).cast("double").alias("median_price"),
     )
 
 

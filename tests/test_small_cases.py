@@ -38,7 +38,7 @@ def small(spark):
         (ts(t), typ, p, cat, br, Decimal(pr) if pr is not None else None, u, sess, ts(t), eid)
         for eid, t, typ, p, cat, br, pr, u, sess in ROWS
     ]
-    schema =", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields) + ", event_id long"
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields) + ", event_id long"
     return spark.createDataFrame(data, schema)
 
 
@@ -251,3 +251,12 @@ def test_changes_between(spark, kv):
     changes = {(r["k"], r["v"], r["change_type"]) for r in history.changes_between(hist, 0, 1, ["k"]).collect()}
     assert (1, "a", "update_preimage") in changes and (1, "x", "update_postimage") in changes
     assert (3, "y", "insert") in changes and (None, "z", "insert") in changes
+
+
+@pytest.mark.parametrize("values", [[5, 1, 3, 3, 9, 2], [7], [4, 4, 4, 1], list(range(1, 102)), [2, 8]])
+def test_exact_median_matches_numpy(spark, values):
+    import numpy as np
+
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x long")
+    for buckets in (2, 4, 1024):
+        assert reports.exact_median(df, "x", buckets=buckets) == float(np.median(values))
