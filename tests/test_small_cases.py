@@ -260,3 +260,21 @@ def test_exact_median_matches_numpy(spark, values):
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x long")
     for buckets in (2, 4, 1024):
         assert reports.exact_median(df, "x", buckets=buckets) == float(np.median(values))
+
+
+def test_calendar_parts_ignore_the_session_time_zone(spark):
+    from clicklake.functions import columns
+
+    moment = dt.datetime(2019, 11, 3, 2, 30, tzinfo=UTC)  # a Sunday, 02:30 UTC
+    df = spark.createDataFrame([(moment,)], "t timestamp")
+    parts = df.select(
+        columns.utc_date("t").alias("d"), columns.utc_hour("t").alias("h"), columns.day_of_week("t").alias("w")
+    )
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = parts.collect()[0]
+            assert (str(row["d"]), row["h"], row["w"]) == ("2019-11-03", 2, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
