@@ -13,6 +13,7 @@ from functools import cache
 from itertools import batched
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,28 +110,30 @@ def language_profiles(docs: DataFrame) -> DataFrame:
 def identify_language(docs: DataFrame, profiles: dict[str, list[float]]) -> DataFrame:
     """The language of each text, by cosine with ``profiles``.
 
-    Returns one row per row of ``docs``: ``doc_id``, ``lang_pred`` and ``score``, the
-    cosine (0 when negative). A text that is NULL or has no letter is ``und`` with
-    score 0, and so is every text when there are no profiles. Equal cosines go to
-    the language first in order. ``profiles`` holds one vector per language.
+    All rows and columns of ``docs`` are kept, and ``_language`` is added: a struct of
+    ``lang_pred`` and ``score``, the cosine (0 when negative). A text that is NULL or has no
+    letter is ``und`` with score 0, and so is every text when there are no profiles.
+    Equal cosines go to the language first in order. ``profiles`` holds one vector per
+    language.
     """
     names = sorted(profiles)
     matrix = np.array([profiles[n] for n in names]).reshape(len(names), DIMENSIONS)
     matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
 
-    def compare(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
-            grams, counts = _grams(text)
-            if not len(grams) or not names:
-                yield doc_id, UNKNOWN, 0.0
-                continue
-            vector = _vectors().sum(grams, counts)
-            cosines = matrix @ vector / max(np.linalg.norm(vector), 1e-12)
-            best = int(np.argmax(cosines))
-            yield doc_id, names[best], float(min(max(cosines[best], 0.0), 1.0))
+    def compare(text: str | None) -> tuple[str, float]:
+        grams, counts = _grams(text)
+        if not len(grams) or not names:
+            return UNKNOWN, 0.0
+        vector = _vectors().sum(grams, counts)
+        cosines = matrix @ vector / max(np.linalg.norm(vector), 1e-12)
+        best = int(np.argmax(cosines))
+        return names[best], float(min(max(cosines[best], 0.0), 1.0))
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(docs.select("doc_id", "text"), compare, f"doc_id {id_type}, lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double")
+    def languages(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(compare, texts), columns=["lang_pred", "score"])
+
+    return docs.withColumn("_language", languages("text"))
 
 
 def learned_profiles(docs: DataFrame) -> dict[str, list[float]]:
@@ -142,5 +145,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from three of four folds."""
     docs = read_table(spark, data_dir, "documents")
     held_out = fold("doc_id", 4) == 2
-    found = identify_language(docs, learned_profiles(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = identify_language(docs.select("doc_id", "text"), learned_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "_language.lang_pred", "_language.score")
