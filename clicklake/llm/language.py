@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.llm.texts import fold, map_rows
+from clicklake.llm.texts import fold, map_rows, small_batches
 from clicklake.sources.tables import read_table
 
 #: Components of a vector.
@@ -116,6 +116,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[float]]) -> Data
     Equal cosines go to the language first in order. ``profiles`` holds one vector per
     language.
     """
+    small_batches(docs.sparkSession)
     names = sorted(profiles)
     matrix = np.array([profiles[n] for n in names]).reshape(len(names), DIMENSIONS)
     matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)

@@ -35,16 +35,26 @@ END_ID = 1
 class _WordIds(dict):
     """Token ids of words, as little-endian 32-bit numbers."""
 
+    #: Parts the words that are tokenized together; it has a token of its own.
+    MARK = "~"
+
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
 
     def learn(self, words: set[str]) -> None:
-        if len(self) > 200_000:
+        if len(self) > 150_000:
             self.clear()
-        new = list(words - self.keys())
-        for some in batched(new, 10_000):
-            for word, made in zip(some, self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False), strict=True):
-                self[word] = np.array(made.ids, "<u4").tobytes()
+        new = words - self.keys()
+        marked = {w for w in new if self.MARK in w}
+        for word in marked:
+            self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        for some in batched(new - marked, 1000):
+            text = f" {self.MARK} ".join(some)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            marks = (4 * np.flatnonzero(ids == self.mark)).tolist()
+            packed = ids.tobytes()
+            self.update(zip(some, (packed[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(packed)], strict=True)), strict=True))
 
 
 @cache

@@ -31,7 +31,7 @@ WINDOW = 20
 #: Words in the sequences among which the minimiser is chosen.
 SEQUENCE = 3
 #: Bytes of text that a task packs at a time.
-PACKED_BYTES = 16 << 20
+PACKED_BYTES = 8 << 20
 
 
 class _WordHashes(dict):

@@ -6,13 +6,15 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Rows that a Python worker holds as objects at a time.
 SLICE = 500
+#: Rows in an Arrow batch, which the JVM and the worker hold whole.
+BATCH = 1000
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -25,6 +27,13 @@ def utf8(text_col: str = "text") -> Column:
     return F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias(text_col)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Lets the session pass at most BATCH rows to Python at a time, since texts may be long."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH:
+        spark.conf.set(setting, BATCH)
+
+
 def map_rows(rows: DataFrame, function: Callable[[Iterable[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Applies ``function`` to the rows of each task.
 
@@ -32,6 +41,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterable[tuple]], Iterable[tup
     tuples that fit ``schema``; only a slice of rows is held as objects at a time.
     Rows are neither shuffled nor reordered on the way.
     """
+    small_batches(rows.sparkSession)
     made = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
