@@ -74,7 +74,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> To
 
     # One row per feature, of which there are FEATURES at most.
     counted = encoded.select("label", F.explode("ids").alias("id")).groupBy("id")
-    counts = counted.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other")).toPandas()
+    counts = counted.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other")).toArrow().to_pandas()
     seen = np.ones((2, FEATURES))
     seen[:, counts["id"]] += counts[["toxic", "other"]].to_numpy().T
     ratio = np.log(seen[0] / (sizes[1.0] + 2)) - np.log(seen[1] / (sizes[0.0] + 2))
