@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import zstandard
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ def _features(text: bytes) -> np.ndarray:
     return np.unique(np.concatenate(found).astype(np.int32))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> ToxicityModel | None:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -> ToxicityModel | None:
     """Learns from at most ``max_rows`` toxic and three times as many other texts.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; NULL teaches nothing). Rows are
@@ -62,32 +63,44 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> To
     chosen = chosen.union(known.where("toxic = 0").orderBy(order, "doc_id").limit(3 * max_rows))
 
     def encode(rows: Iterable[tuple]) -> Iterator[tuple]:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
         for toxic, text in rows:
-            yield float(toxic), _features(text).tolist()
+            yield float(toxic), squeeze(np.diff(_features(text), prepend=0).astype("<i4").tobytes())
+
+    def decode(rows: Iterable[tuple]) -> Iterator[tuple[float, np.ndarray]]:
+        expand = zstandard.ZstdDecompressor().decompress
+        return ((label, np.cumsum(np.frombuffer(expand(packed), "<i4"))) for label, packed in rows)
+
+    def count(rows: Iterable[tuple]) -> Iterator[tuple]:
+        texts, seen = np.zeros(2, np.int64), np.zeros((2, FEATURES), np.int64)
+        for label, ids in decode(rows):
+            texts[int(label)] += 1
+            seen[int(label), ids] += 1
+        yield texts.tobytes(), seen.tobytes()
 
     # The chosen ids are at most four times max_rows, so they may be broadcast.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", utf8())
-    encoded = materialize(map_rows(rows, encode, "label double, ids array<int>"))
-    sizes = {r["label"]: r["count"] for r in encoded.groupBy("label").count().collect()}
-    if len(sizes) < 2:
+    encoded = materialize(map_rows(rows, encode, "label double, packed binary"))
+    counted = map_rows(encoded.coalesce(4), count, "texts binary, seen binary").collect()
+    texts = sum((np.frombuffer(r["texts"], np.int64) for r in counted), np.zeros(2, np.int64))
+    if not texts.all():
         return None
-
-    # One row per feature, of which there are FEATURES at most.
-    counted = encoded.select("label", F.explode("ids").alias("id")).groupBy("id")
-    counts = counted.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other")).toArrow().to_pandas()
-    seen = np.ones((2, FEATURES))
-    seen[:, counts["id"]] += counts[["toxic", "other"]].to_numpy().T
-    ratio = np.log(seen[0] / (sizes[1.0] + 2)) - np.log(seen[1] / (sizes[0.0] + 2))
+    seen = 1 + sum(np.frombuffer(r["seen"], np.int64).reshape(2, -1) for r in counted)
+    ratio = np.log(seen[1] / (texts[1] + 2)) - np.log(seen[0] / (texts[0] + 2))
     kept = np.flatnonzero(np.abs(ratio) > CERTAIN * np.sqrt((1 / seen).sum(axis=0)))
     if not len(kept):
         return None
 
-    def scale(ids: list[int]) -> SparseVector:
-        own = np.intersect1d(ids, kept)
-        return Vectors.sparse(len(kept), np.searchsorted(kept, own), ratio[own])
+    def choose(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for label, ids in decode(rows):
+            yield label, np.flatnonzero(np.isin(kept, ids, assume_unique=True)).tolist()
+
+    def scale(places: list[int]) -> SparseVector:
+        return Vectors.sparse(len(kept), places, ratio[kept[places]])
 
+    small = materialize(map_rows(encoded.coalesce(8), choose, "label double, places array<int>"))
     learner = LogisticRegression(maxIter=100, regParam=1e-4, standardization=False)
-    fitted = learner.fit(encoded.select("label", F.udf(scale, VectorUDT())("ids").alias("features")))
+    fitted = learner.fit(small.select("label", F.udf(scale, VectorUDT())("places").alias("features")))
     weights = np.zeros(FEATURES, np.float32)
     weights[kept] = fitted.coefficients.toArray() * ratio[kept]
     return ToxicityModel(weights, fitted.intercept)
