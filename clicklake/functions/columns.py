@@ -26,7 +26,7 @@ def category_leaf(code: str | Column = "category_code") -> Column:
     and a missing code gives ``'Other'``. Case and spaces are kept.
     """
     c = _col(code)
-    return F.coalesce(F.element_at(F.split(c, r"\.", -1), -1), F.lit("Other"))
+    return F.coalesce(F.substring_index(c, ".", -1), F.lit("Other"))
 
 
 def utc_date(ts: str | Column = "event_time") -> Column:

@@ -53,8 +53,14 @@ def dedup_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
 HISTORY_TABLE = "shop_events_apr_history"
 
 
-def _history_source(data_dir: str) -> str:
-    return f"row history of {data_dir.rstrip('/')}"
+def _history_source(spark: SparkSession, data_dir: str) -> str:
+    """Names the folder and the state of the two tables' files: path, size and time of change."""
+    files = [
+        read_table(spark, data_dir, t).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        for t in (APRIL, CORRECTIONS)
+    ]
+    state = F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))
+    return f"row history of {data_dir.rstrip('/')}, files {files[0].union(files[1]).distinct().agg(state).first()[0]}"
 
 
 def merge_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +68,7 @@ def merge_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The history is written to a new folder and registered as the catalog
     table ``shop_events_apr_history``, whose description names the data
-    folder it was built from.
+    folder and the state of the files it was built from.
     """
     hist = history.apply_batches_with_history(
         events(spark, data_dir, APRIL), corrections(spark, data_dir), SESSION_KEYS, "batch_id"
@@ -73,7 +79,7 @@ def merge_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
         # The entry is external: dropping it forgets the old folder, keeping its files.
         spark.sql(f"DROP TABLE {HISTORY_TABLE}")
     spark.catalog.createTable(
-        HISTORY_TABLE, path=path, source="parquet", schema=HISTORY_SCHEMA, description=_history_source(data_dir)
+        HISTORY_TABLE, path=path, source="parquet", schema=HISTORY_SCHEMA, description=_history_source(spark, data_dir)
     )
     return spark.table(HISTORY_TABLE)
 
@@ -81,11 +87,11 @@ def merge_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history written by :func:`merge_with_history` for ``data_dir``.
 
-    Reuses the registered table when it was built from the same folder, and
-    builds it otherwise.
+    Reuses the registered table while the files it was built from are
+    unchanged, and builds it anew otherwise.
     """
     if spark.catalog.tableExists(HISTORY_TABLE):
-        if spark.catalog.getTable(HISTORY_TABLE).description == _history_source(data_dir):
+        if spark.catalog.getTable(HISTORY_TABLE).description == _history_source(spark, data_dir):
             return spark.table(HISTORY_TABLE)
     return merge_with_history(spark, data_dir)
 

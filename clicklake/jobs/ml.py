@@ -71,6 +71,12 @@ def _split(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
     return models.complete_rows(train_test_split_products(spark, data_dir), [*cols, LABEL])
 
 
+def _recorded(metrics: DataFrame, run_dir: str) -> DataFrame:
+    """Keeps the metrics of a run beside its saved models, in ``metrics``."""
+    metrics.write.parquet(f"{run_dir}/metrics")
+    return metrics
+
+
 def fit_and_save_linear(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Fits the linear purchase model, saves it to ``model_dir`` and reports it."""
     data = _split(spark, data_dir, FEATURES)
@@ -78,10 +84,11 @@ def fit_and_save_linear(spark: SparkSession, data_dir: str, model_dir: str) -> D
     model.write().save(model_dir)
     intercept, coefs = models.linear_coefficients(model)
     r2 = models.evaluate_r2(model, data.where(F.col("is_test")), LABEL)
-    return spark.createDataFrame(
+    result = spark.createDataFrame(
         [("linear_regression", intercept, coefs[0], coefs[1], r2)],
         "model_type string, intercept double, coef_views double, coef_cart_adds double, r2 double",
     )
+    return _recorded(result, model_dir)
 
 
 def purchase_regression_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,16 +100,19 @@ def purchase_regression_forest(spark: SparkSession, data_dir: str, trees: int =
     """A 100-tree random forest of purchases; held-out R squared."""
     data = _split(spark, data_dir, FEATURES)
     model = models.fit_forest(data.where(~F.col("is_test")), FEATURES, LABEL, trees=trees, seed=42)
-    model.write().save(new_run_dir(spark, "purchase_forest_model"))
+    model_dir = new_run_dir(spark, "purchase_forest_model")
+    model.write().save(model_dir)
     r2 = models.evaluate_r2(model, data.where(F.col("is_test")), LABEL)
-    return spark.createDataFrame([("random_forest", trees, r2)], "model_type string, num_trees int, r2 double")
+    result = spark.createDataFrame([("random_forest", trees, r2)], "model_type string, num_trees int, r2 double")
+    return _recorded(result, model_dir)
 
 
 def compare_purchase_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, tree and forest models of purchases on typed events alone, on one split."""
     split = train_test_split_products(spark, data_dir)
-    rows = models.compare_models(split, ["views"], LABEL, save_to=new_run_dir(spark, "purchase_model_comparison"))
-    return spark.createDataFrame(rows, "run_name string, model_type string, params string, r2_score double")
+    run_dir = new_run_dir(spark, "purchase_model_comparison")
+    rows = models.compare_models(split, ["views"], LABEL, save_to=run_dir)
+    return _recorded(spark.createDataFrame(rows, "run_name string, model_type string, params string, r2_score double"), run_dir)
 
 
 def purchase_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -278,3 +278,42 @@ SELECT event_date, event_type, count(*) AS events,
        count(*) FILTER (WHERE late >= 172800000000) AS over_48h
 FROM e GROUP BY event_date, event_type
 """
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen in a week, how many are active in each later week."""
+    return reports.weekly_retention(both_months(spark, data_dir))
+
+
+WEEKLY_RETENTION_SQL = """
+WITH a AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', event_time)) AS DATE) AS week
+  FROM (SELECT * FROM shop_events_mar UNION ALL SELECT * FROM shop_events_apr) WHERE user_id IS NOT NULL
+), c AS (SELECT week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM a),
+n AS (SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, count(*) AS active_users FROM c GROUP BY ALL)
+SELECT *, active_users * 100.0::DOUBLE / max(active_users) FILTER (WHERE weeks_later = 0) OVER (PARTITION BY cohort_week)
+       AS retention_rate
+FROM n
+"""
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products still in the cart when their session ends, as the basis for reminders."""
+    return reports.abandoned_carts(both_months(spark, data_dir))
+
+
+ABANDONED_CARTS_SQL = """
+WITH e AS (
+  SELECT * FROM (SELECT * FROM shop_events_mar UNION ALL SELECT * FROM shop_events_apr)
+  WHERE user_session IS NOT NULL AND event_type IN ('cart', 'remove_from_cart', 'purchase')
+), l AS (
+  SELECT user_session, product_id, max(event_time) FILTER (WHERE event_type = 'cart') AS carted_at,
+         max(event_time) FILTER (WHERE event_type <> 'cart') AS left_at,
+         min(user_id) FILTER (WHERE event_type = 'cart') AS user_id
+  FROM e GROUP BY user_session, product_id
+)
+SELECT l.user_session, l.product_id, l.user_id, l.carted_at,
+       (SELECT max(price) FROM e WHERE e.user_session = l.user_session AND e.product_id = l.product_id
+          AND e.event_type = 'cart' AND e.event_time = l.carted_at) AS price
+FROM l WHERE carted_at IS NOT NULL AND (left_at IS NULL OR left_at < carted_at)
+"""

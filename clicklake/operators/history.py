@@ -86,7 +86,6 @@ def apply_batches_with_history(
     batches: DataFrame,
     keys: Sequence[str] = ("user_session", "event_time"),
     batch_col: str = "batch_id",
-    copy_chunk: int = 1_000_000,
 ) -> DataFrame:
     """History of ``table`` after upserting each batch in ``batch_col`` order.
 
@@ -125,22 +124,13 @@ def apply_batches_with_history(
         .withColumn("_n0", F.coalesce(F.col("_n0"), F.lit(0)))
         .withColumn("_i", F.row_number().over(by_key))
         .withColumn("_next", F.lead("_batch").over(by_key))
-        .withColumn("_c1", F.first("_c").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
     )
     # One row per corrected key and batch: small, and used three times below,
     # so it is computed once (one scan of the table for the key counts).
     info = materialize(info)
     open_before = (F.col("_n0") > 0) | (F.col("_i") > 1)
     ambiguous = open_before & (F.col("_c") > 1)
-    copies = F.when((F.col("_n0") == 0) & (F.col("_i") == 1), F.lit(1)).otherwise(
-        F.when(F.col("_n0") > 0, F.col("_n0")).otherwise(F.col("_c1"))
-    )
-    stats = info.agg(
-        F.count_if(ambiguous).alias("bad"),
-        F.max(copies).alias("most"),
-        F.sum(F.ceil(copies / F.lit(copy_chunk))).alias("chunks"),
-    ).collect()[0]
-    if stats["bad"]:
+    if info.where(ambiguous).limit(1).count():
         sample = info.where(ambiguous).select(*keys, "_batch", "_c").limit(5).collect()
         shown = "; ".join(
             f"batch {r['_batch']}: " + ", ".join(f"{k}={r[k]}" for k in keys) + f" ({r['_c']} rows)" for r in sample
@@ -156,17 +146,15 @@ def apply_batches_with_history(
         )
     )
 
-    # A key held by many table rows reopens that many copies. The copies are
-    # first cut into chunks of ``copy_chunk``; when some key needs more than
-    # one chunk, the chunks are spread over tasks before they are expanded,
-    # so no single task writes a hot key's copies alone.
-    pending = src_keyed.join(
-        info.select(*keys, "_batch", "_next", copies.alias("_copies")), [*keys, "_batch"], "inner"
-    ).withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(copy_chunk)))))
-    if (stats["most"] or 0) > copy_chunk:
-        pending = pending.repartition(int(stats["chunks"]))
-    in_chunk = F.least(F.lit(copy_chunk), F.col("_copies") - F.col("_chunk") * F.lit(copy_chunk))
-    opened = pending.withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk.cast("int")))).select(
+    # The rows that first open a key, from the table or from its first batch, are
+    # closed and opened again by each later batch. Joining them to those batches
+    # makes the copies where the rows lie, so a hot key is split like in any join.
+    fresh = (F.col("_n0") == 0) & (F.col("_i") == 1)
+    rows = src_keyed.join(info.select(*keys, "_batch", "_next", fresh.alias("_fresh")), [*keys, "_batch"])
+    inserted = rows.where("_fresh").select(*cols, "_batch", "_next")
+    holders = table_keyed.select(*keys).unionByName(inserted.select(*keys))
+    reopened = holders.join(rows.where("not _fresh"), keys).select(*cols, "_batch", "_next")
+    opened = inserted.unionByName(reopened).select(
         *cols, F.col("_batch").alias(VALID_FROM), F.col("_next").cast("long").alias(VALID_TO)
     )
     unkeyed = src.where(~present).select(

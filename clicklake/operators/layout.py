@@ -44,19 +44,26 @@ def write_partitioned(
     if by:
         ordered = ordered.sortWithinPartitions(*by)
     _write(ordered, path, by, rows_per_file)
-    return read_layout(df.sparkSession, path, df.schema)
+    return read_layout(df.sparkSession, path, df.schema, by)
 
 
 def _write(df: DataFrame, path: str, by: list[str], rows_per_file: int) -> None:
-    writer = df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    marked = df.select(*(F.concat(F.lit("_"), c).alias(c) if c in by and t == "string" else F.col(c) for c, t in df.dtypes))
+    writer = marked.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
     if by:
         writer = writer.partitionBy(*by)
     writer.parquet(path)
 
 
-def read_layout(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a partitioned folder with a known schema (no type guessing)."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+def read_layout(spark, path: str, schema: T.StructType, by: Sequence[str]) -> DataFrame:
+    """Reads a partitioned folder with a known schema (no type guessing).
+
+    Text in folder names follows an underscore, since Spark would read an empty
+    name as NULL. Filters on it still choose folders.
+    """
+    return spark.read.schema(schema).parquet(path).select(
+        *(F.substring(f.name, 2, 1 << 30).alias(f.name) if f.name in by and f.dataType == T.StringType() else F.col(f.name) for f in schema)
+    )
 
 
 def quantile_buckets(df: DataFrame, columns: Sequence[str], bits: int, rel_error: float = 0.001) -> list[list[float]]:
@@ -72,6 +79,8 @@ def quantile_buckets(df: DataFrame, columns: Sequence[str], bits: int, rel_error
 
 
 def _bucket(df: DataFrame, column: str, splits: list[float], out: str) -> DataFrame:
+    if len(splits) < 3:  # no value to cut at
+        return df.withColumn(out, F.when(F.col(column).isNotNull(), 0.0))
     tmp = f"{out}_in"
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(
         df.withColumn(tmp, F.col(column).cast("double"))
@@ -128,4 +137,4 @@ def write_zordered(
     ranges = [F.col(c).asc_nulls_first() for c in by] + [F.col("_z")]
     ordered = coded.repartitionByRange(*ranges).sortWithinPartitions(*by, "_z").drop("_z")
     _write(ordered, path, by, rows_per_file)
-    return read_layout(df.sparkSession, path, df.schema)
+    return read_layout(df.sparkSession, path, df.schema, by)

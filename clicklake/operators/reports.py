@@ -133,6 +133,8 @@ def exact_median(df: DataFrame, column: str, buckets: int = 1024) -> float | Non
     )
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted({float(q) for q in df.approxQuantile(column, probs, 1.0 / (4 * buckets)) if q is not None})
+    if not cuts:
+        return None
     bucketizer = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_vd", outputCol="b")
     values = bucketizer.transform(values.withColumn("_vd", F.col("v").cast("double"))).drop("_vd")
     values = values.withColumn("b", F.col("b").cast("int"))
@@ -325,3 +327,39 @@ def top_products(metrics: DataFrame, k: int = 100) -> DataFrame:
         )
         .limit(k)
     )
+
+
+def weekly_retention(df: DataFrame) -> DataFrame:
+    """Per week of first activity and number of weeks after it: active users and their share.
+
+    Weeks begin on Monday in UTC. Rows without a user don't count. A user costs one
+    row per active week, however many events there are.
+    """
+    week = F.trunc(utc_date(), "week").alias("week")
+    active = df.where("user_id is not null").select("user_id", week).distinct()
+    cohort = F.min("week").over(Window.partitionBy("user_id"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = active.withColumn("cohort_week", cohort).groupBy("cohort_week", later.alias("weeks_later")).agg(
+        F.count("*").alias("active_users")
+    )
+    # A cohort has one row per week, and everyone is active in the first.
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("retention_rate", F.col("active_users") * 100.0 / size)
+
+
+def abandoned_carts(df: DataFrame) -> DataFrame:
+    """Products that were neither removed nor bought at or after the last time they went into the cart.
+
+    One row per session and product; the price is the highest at that time.
+    """
+    carted = F.col("event_type") == "cart"
+    found = df.where(F.col("user_session").isNotNull() & F.col("event_type").isin("cart", "remove_from_cart", "purchase"))
+    found = found.groupBy("user_session", "product_id").agg(
+        F.min(F.when(carted, F.col("user_id"))).alias("user_id"),
+        F.max(F.when(carted, F.struct("event_time", "price"))).alias("last"),
+        F.max(F.when(~carted, F.col("event_time"))).alias("left_at"),
+    )
+    open_ = F.col("last").isNotNull() & (F.col("left_at").isNull() | (F.col("left_at") < F.col("last.event_time")))
+    return found.where(open_).select(
+        "user_session", "product_id", "user_id", F.col("last.event_time").alias("carted_at"), F.col("last.price").alias("price")
+    )

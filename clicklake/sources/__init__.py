@@ -4,22 +4,16 @@ from clicklake.sources.sinks import (
     SchemaMismatchError,
     TableExistsError,
     append_checked,
-    append_checked_table,
-    append_rows,
     check_append_schema,
     conform_to,
     create_table_as,
     ensure_schema,
     overwrite_path,
     overwrite_table,
-    register_view,
 )
 from clicklake.sources.tables import (
-    inline_table,
     read_events,
     read_table,
-    scan_path,
-    scan_table,
     table_path,
 )
 
@@ -27,19 +21,13 @@ __all__ = [
     "SchemaMismatchError",
     "TableExistsError",
     "append_checked",
-    "append_checked_table",
-    "append_rows",
     "check_append_schema",
     "conform_to",
     "create_table_as",
     "ensure_schema",
-    "inline_table",
     "overwrite_path",
     "overwrite_table",
     "read_events",
     "read_table",
-    "register_view",
-    "scan_path",
-    "scan_table",
     "table_path",
 ]

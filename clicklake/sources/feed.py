@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from clicklake.schema import PARSED_FEED_SCHEMA
 
 # Accepted text forms, anchored on the whole trimmed field.
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})( UTC)?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})( UTC)?\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _missing(c: Column) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicklake.session import materialize
 
 
 class SchemaMismatchError(ValueError):
@@ -48,12 +47,6 @@ def overwrite_path(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return _spark(df).read.schema(df.schema).parquet(path)
 
 
-def append_rows(df: DataFrame, path: str) -> DataFrame:
-    """Adds a batch to the Parquet data at ``path``; duplicates are kept."""
-    df.write.mode("append").parquet(path)
-    return _spark(df).read.parquet(path)
-
-
 def ensure_schema(spark: SparkSession, name: str) -> None:
     """Creates the database part of ``schema.table`` when it is missing."""
     if "." in name:
@@ -78,23 +71,21 @@ def overwrite_table(df: DataFrame, name: str, partition_by: Sequence[str] = ())
     """
     spark = _spark(df)
     ensure_schema(spark, name)
-    path = table_location(spark, name)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if spark.catalog.tableExists(name) and not _is_external(spark, name):
+        # Spark replaces the files and the columns of a table that it manages.
+        writer.format("parquet").saveAsTable(name)
+        return spark.table(name)
+    path = table_location(spark, name)
     writer.parquet(path)
-    if spark.catalog.tableExists(name):
-        same = spark.table(name).schema.simpleString() == df.schema.simpleString()
-        if same and not partition_by:
-            spark.catalog.refreshTable(name)
-            return spark.table(name)
-        if _is_external(spark, name):
-            # Dropping an external table forgets the entry and keeps the files.
-            spark.sql(f"DROP TABLE {name}")
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {name}")
+    # The entry may point elsewhere or have other columns. Dropping an external
+    # table forgets the entry and keeps all files.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -116,12 +107,6 @@ def create_table_as(df: DataFrame, name: str, replace: bool = False) -> DataFram
     return overwrite_table(df, name)
 
 
-def register_view(df: DataFrame, name: str) -> DataFrame:
-    """Exposes a DataFrame to SQL under ``name`` for this session."""
-    df.createOrReplaceTempView(name)
-    return _spark(df).table(name)
-
-
 def _field_map(schema: T.StructType) -> dict[str, T.DataType]:
     return {f.name.lower(): f.dataType for f in schema.fields}
 
@@ -181,51 +166,17 @@ def append_checked(batch: DataFrame, path: str, target_schema: T.StructType | No
     return spark.read.schema(target_schema).parquet(path)
 
 
-def append_checked_table(batch: DataFrame, name: str) -> DataFrame:
-    """:func:`append_checked` for a catalog table."""
-    spark = _spark(batch)
-    target_schema = spark.table(name).schema
-    check_append_schema(batch.schema, target_schema)
-    conform_to(batch, target_schema).write.mode("append").insertInto(name)
-    return spark.table(name)
-
+BATCH_COLUMN = "batch_id"
 
-BUCKET_COLUMN = "bucket"
 
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Stores a micro-batch in a folder of its own; a replay replaces that folder alone."""
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
-def upsert_buckets(updates: DataFrame, path: str, key: str, buckets: int = 64) -> bool:
-    """Upserts rows by ``key`` into a Parquet folder kept in hash buckets of the key.
 
-    The folder is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
-    Only the buckets that ``updates`` touches are read and rewritten (with
-    dynamic partition overwrite): their current rows minus the updated keys,
-    plus the updates. The cost follows the touched buckets, not the whole
-    table. ``updates`` must hold one row per key; writing the same updates
-    twice gives the same folder. Returns False when there was nothing to do.
-    """
-    spark = _spark(updates)
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    # The updates are reused three times below; keeping them for the call is
-    # enough (they are one batch of keys, and a lost block is recomputed).
-    staged = updates.withColumn(BUCKET_COLUMN, bucket).persist()
-    try:
-        touched = [r[BUCKET_COLUMN] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
-        if not touched:
-            return False
-        rows = staged
-        if path_exists(spark, path):
-            current = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
-            kept = current.join(staged.select(key), key, "left_anti")
-            # Materialized so the write below no longer reads the folder it replaces.
-            rows = materialize(kept.unionByName(staged))
-        (
-            rows.hint("rebalance", F.col(BUCKET_COLUMN))
-            .sortWithinPartitions(BUCKET_COLUMN)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(path)
-        )
-        return True
-    finally:
-        staged.unpersist()
+def newest_rows_view(spark: SparkSession, name: str, path: str, schema: T.StructType, key: str) -> None:
+    """Defines view ``name``: per ``key``, the row of the latest batch below ``path``."""
+    if name in {t.name for t in spark.catalog.listTables() if t.tableType == "EXTERNAL"}:
+        spark.sql(f"DROP TABLE {name}")
+    latest = [f"max_by({f.name}, {BATCH_COLUMN}) AS {f.name}" for f in schema.fields if f.name != key]
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join([key, *latest])} FROM parquet.`{path}` GROUP BY {key}")

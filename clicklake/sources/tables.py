@@ -48,19 +48,3 @@ def read_events(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.format(fmt).load(paths)
-
-
-def scan_path(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Reads a stored Parquet table by location."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Reads a catalog table or view by name."""
-    return spark.table(name)
-
-
-def inline_table(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str] | str) -> DataFrame:
-    """A small literal table; column types are inferred from the values."""
-    return spark.createDataFrame(list(rows), names)

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicklake.functions.columns import is_type, valid_event
 from clicklake.schema import EVENT_SCHEMA, FEED_SCHEMA, PARSED_FEED_SCHEMA
 from clicklake.sources import feed
-from clicklake.sources.sinks import upsert_buckets
+from clicklake.sources.sinks import newest_rows_view, write_batch
 
 DEFAULT_FILES_PER_TRIGGER = 4
 
@@ -256,18 +256,16 @@ def product_revenue_live(
     root: str,
     checkpoint: str,
     table: str = "product_revenue_live",
-    buckets: int = 32,
     available_now: bool = True,
 ) -> DataFrame | StreamingQuery:
     """A per-product table of valid events and purchase revenue, upserted every micro-batch.
 
     The running totals live in the streaming state; update mode emits the
-    new totals of the products a batch touched. Each batch upserts them into
-    ``<root>/table`` with :func:`clicklake.sources.sinks.upsert_buckets`,
-    which rewrites only the hash buckets of ``product_id`` the batch touched.
-    The totals are absolute, so a batch replayed after a failure writes the
-    same rows again and every input row counts once. The catalog table
-    ``table`` reads the folder.
+    new totals of the products a batch touched. Each batch is stored whole in
+    its own folder below ``<root>/table``, and the view ``table`` shows every
+    product's row of its latest batch. The totals are absolute and a replayed
+    batch replaces its own folder, so a stop at any point loses and repeats
+    nothing.
     """
     totals = (
         file_stream(spark, source_dir)
@@ -283,11 +281,8 @@ def product_revenue_live(
     path = f"{root}/table"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if upsert_buckets(batch.select(*REVENUE_SCHEMA.names), path, "product_id", buckets):
-            if not spark.catalog.tableExists(table):
-                spark.catalog.createTable(table, path=path, source="parquet")
-            spark.catalog.recoverPartitions(table)
-            spark.catalog.refreshTable(table)
+        write_batch(batch.select(*REVENUE_SCHEMA.names), path, batch_id)
+        newest_rows_view(spark, table, path, REVENUE_SCHEMA, "product_id")
 
     query = _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
     if not available_now:

@@ -5,6 +5,7 @@ brute-force computations in DuckDB or NumPy over the same tables."""
 from __future__ import annotations
 
 import math
+import tempfile
 
 import numpy as np
 import pytest
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from clicklake.jobs import corrections, layers, ml, reports, text
 from clicklake.operators import history, layout, merge
+from clicklake.operators import reports as report_ops
 from clicklake.schema import EVENT_COLUMNS
+from clicklake.sources import feed
 
 from .conftest import duck
 
@@ -26,7 +29,6 @@ def _multiset(rows):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_results_do_not_depend_on_partitioning(spark, odd, partitions):
     from clicklake.operators import clean, windows
-    from clicklake.operators import reports as report_ops
 
     base = spark.read.parquet(f"{odd}/shop_events_apr.parquet").select(*EVENT_COLUMNS)
     shuffled = base.repartition(partitions)
@@ -213,8 +215,13 @@ def test_create_table_fails_without_replace(spark, sf001):
 def test_partition_lookup_prunes_folders(spark, sf001):
     layers.partition_silver_by_date_type(spark, sf001)
     lookup = layers.purchase_lookup_by_day(spark, sf001, laid_out=True)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
     plan = lookup._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "event_type" in plan and "event_date" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    filters = plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "event_type" in filters and "purchase" in filters and "event_date" in filters
+    assert len(lookup.inputFiles()) > 1
+    assert lookup.select(F.input_file_name()).distinct().count() == 1
     plain = layers.purchase_lookup_by_day(spark, sf001, laid_out=False)
     assert _multiset(lookup.collect()) == _multiset(plain.collect())
 
@@ -341,12 +348,12 @@ def test_predictions_use_saved_model(spark, sf001):
 
 def test_sentiment_labels_and_scores(spark):
     # Made-up review texts for the test.
-    texts = ["checkout was smooth and fast", "product quality is very bad", "not good at all", "", "   "]
+    texts = ["a great lamp, my kids love it", "the handle broke and it smells terrible", "not good at all", "", "   "]
     df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "review_text string")
     scored = {r["review_text"]: r for r in text.text.score_sentiment(df).collect()}
     assert len(scored) == 5
-    assert scored["checkout was smooth and fast"]["label"] == "POSITIVE"
-    assert scored["product quality is very bad"]["label"] == "NEGATIVE"
+    assert scored["a great lamp, my kids love it"]["label"] == "POSITIVE"
+    assert scored["the handle broke and it smells terrible"]["label"] == "NEGATIVE"
     assert scored["not good at all"]["label"] == "NEGATIVE"
     assert all(0.5 <= r["score"] <= 1.0 for r in scored.values())
 
@@ -372,3 +379,41 @@ def test_export_one_record_per_distinct_text(spark, odd):
     assert out.select("num_text_samples").distinct().collect()[0][0] == total
     texts = {r[0] for r in con.execute("SELECT DISTINCT review_text FROM product_reviews WHERE review_text IS NOT NULL").fetchall()}
     assert {r["text"] for r in out.select("text").collect()} == texts
+
+
+def test_history_follows_changed_input(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="clicklake-changed-")
+    for name in ("event_corrections", "load_batches"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    april = spark.read.parquet(f"{sf001}/shop_events_apr.parquet")
+    april.write.parquet(f"{folder}/shop_events_apr.parquet")
+    assert corrections.events_as_of_version(spark, folder, 0).count() == april.count()
+    april.limit(10).write.mode("overwrite").parquet(f"{folder}/shop_events_apr.parquet")
+    assert corrections.events_as_of_version(spark, folder, 0).count() == 10
+
+
+def test_layout_keeps_empty_text_and_empty_tables(spark):
+    rows = [(1, 2, "", "x"), (None, 3, None, "y"), (4, None, " a", "z")]
+    df = spark.createDataFrame(rows, "user_id long, product_id long, event_type string, v string")
+    for write in (layout.write_partitioned, layout.write_zordered):
+        for table in (df, df.limit(0), df.withColumn("user_id", F.lit(None).cast("long"))):
+            folder = tempfile.mkdtemp(prefix="clicklake-layout-") + "/t"
+            assert _multiset(write(table, folder, by=["event_type"]).collect()) == _multiset(table.collect())
+
+
+def test_profile_without_prices_is_one_row(spark, sf001):
+    april = spark.read.parquet(f"{sf001}/shop_events_apr.parquet")
+    for df in (april.limit(0), april.withColumn("price", F.lit(None).cast("decimal(12,2)"))):
+        assert [r["median_price"] for r in report_ops.profile_events(df).collect()] == [None]
+
+
+def test_feed_rejects_fields_ending_in_a_line_feed(spark):
+    values = spark.createDataFrame([("12\n", "1.50\n", "2025-05-03 14:22:01\n")], "i string, p string, t string")
+    parsed = values.select(feed.parse_long(F.col("i")), feed.parse_price(F.col("p")), feed.parse_time(F.col("t"))).first()
+    assert tuple(parsed) == (None, None, None)
+
+
+def test_metrics_are_kept_with_the_model(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="clicklake-model-") + "/linear"
+    reported = ml.fit_and_save_linear(spark, sf001, folder).collect()
+    assert spark.read.parquet(f"{folder}/metrics").collect() == reported

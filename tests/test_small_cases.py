@@ -226,9 +226,17 @@ def test_closed_form_history_matches_stepwise(spark, kv):
         step = history.upsert_with_history(step, batches.where(F.col("batch_id") == b).drop("batch_id"), ["k"], b)
     expected = sorted(map(tuple, step.collect()), key=repr)
     assert sorted(map(tuple, closed.collect()), key=repr) == expected
-    # Chunks of one copy force the path that spreads a hot key's copies.
-    spread = history.apply_batches_with_history(target, batches, ["k"], "batch_id", copy_chunk=1)
-    assert sorted(map(tuple, spread.collect()), key=repr) == expected
+
+
+def test_hot_key_keeps_the_partition_count(spark):
+    batches = spark.createDataFrame([(k, "n", 1 + k % 2) for k in range(50)], "k int, v string, batch_id long")
+    sizes = []
+    for copies in (1, 3000):
+        table = spark.range(50 + copies).select(F.greatest(F.col("id") - copies, F.lit(0)).cast("int").alias("k"), F.lit("o").alias("v"))
+        found = history.apply_batches_with_history(table, batches, ["k"], "batch_id")
+        assert found.count() == 2 * (50 + copies)
+        sizes.append(found.rdd.getNumPartitions())
+    assert sizes[1] <= sizes[0] + 8
 
 
 def test_running_totals_do_not_depend_on_bucket_width(small):

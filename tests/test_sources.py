@@ -70,31 +70,33 @@ def test_overwrite_table_replaces_rows(spark):
     assert sinks.overwrite_table(wider, "t_overwrite").columns == ["n", "s"]
 
 
-def test_upsert_buckets_rewrites_only_touched_buckets(spark):
-    folder = tempfile.mkdtemp(prefix="clicklake-buckets-") + "/table"
-    first = spark.createDataFrame([(k, k * 10) for k in range(200)], "k long, v long")
-    assert sinks.upsert_buckets(first, folder, "k", buckets=16)
-
-    def files():
-        found = {}
-        for root, _, names in os.walk(folder):
-            for name in names:
-                if name.endswith(".parquet"):
-                    found[os.path.join(root, name)] = os.path.basename(root)
-        return found
-
-    before = files()
-    update = spark.createDataFrame([(5, -1), (500, 7)], "k long, v long")
-    assert sinks.upsert_buckets(update, folder, "k", buckets=16)
-    after = files()
-    touched = {r["bucket"] for r in spark.read.parquet(folder).where("k IN (5, 500)").select("bucket").collect()}
-    kept_files = {f for f, b in before.items() if b.split("=")[1] not in {str(t) for t in touched}}
-    assert kept_files <= set(after)
-    rows = {r["k"]: r["v"] for r in spark.read.parquet(folder).collect()}
-    expected = {k: k * 10 for k in range(200)}
-    expected.update({5: -1, 500: 7})
-    assert rows == expected
-    assert not sinks.upsert_buckets(spark.createDataFrame([], "k long, v long"), folder, "k", buckets=16)
+def test_overwrite_table_registered_elsewhere(spark):
+    folder = tempfile.mkdtemp(prefix="clicklake-elsewhere-") + "/old"
+    spark.range(5).write.parquet(folder)
+    spark.catalog.createTable("t_elsewhere", path=folder, source="parquet")
+    assert sinks.overwrite_table(spark.range(2), "t_elsewhere").count() == 2
+    assert spark.read.parquet(folder).count() == 5
+
+
+def test_overwrite_managed_table_gains_a_column(spark):
+    spark.range(3).write.mode("overwrite").saveAsTable("t_managed")
+    wider = spark.createDataFrame([(7, "a")], "id long, s string")
+    assert sinks.overwrite_table(wider, "t_managed").collect() == wider.collect()
+
+
+def test_view_shows_the_newest_row_after_a_replay(spark):
+    folder = tempfile.mkdtemp(prefix="clicklake-totals-") + "/table"
+    schema = "k long, v long"
+
+    def store(batch_id, rows):
+        batch = spark.createDataFrame(rows, schema)
+        sinks.write_batch(batch, folder, batch_id)
+        sinks.newest_rows_view(spark, "v_totals", folder, batch.schema, "k")
+
+    store(0, [(1, 10), (2, 20)])
+    store(10, [(2, 21), (3, 30)])
+    store(10, [(2, 21), (3, 30)])
+    assert sorted(map(tuple, spark.table("v_totals").collect())) == [(1, 10), (2, 21), (3, 30)]
 
 
 def _keyword_scorer():
