@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 SAMPLES = 64
 #: Weighted words whose samples a task keeps at a time.
-KEPT = 65_536
+KEPT = 196_608
 #: Gamma variates to choose from, as a power of two.
 _BITS = 20
 
