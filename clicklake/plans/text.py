@@ -1,19 +1,10 @@
-"""Sentiment scoring of review texts as a distributed batch job.
-
-Two scorers share one output shape (``label`` of ``POSITIVE``/``NEGATIVE``
-and a confidence ``score`` in [0.5, 1]):
-
-* :func:`score_sentiment` with the built-in lexicon model, written as Spark
-  expressions (split into words, look each word up in a weight map, flip the
-  weight after a negator, add up), so it runs inside the JVM with no Python
-  workers at all;
-* :func:`score_with_model`, which runs any pretrained classifier the caller
-  can load (an ONNX export, for instance) with ``mapInPandas``: the model is
-  built once per task and scores Arrow batches of texts.
-
-Texts are scored once per distinct value: identical texts (stock phrases
-make up a large share of reviews) get identical results, and the work
-shrinks with the repetition.
+"""Sentiment of review texts, learned from star ratings.
+
+A naive Bayes model on words and word pairs is fitted with Spark ML in one pass,
+saved, and scores rows in place, inside the JVM. Scores have one shape: ``label``
+(``POSITIVE`` or ``NEGATIVE``) and ``score``, the confidence in it from 0.5 to 1.
+:func:`score_with_model` gives the same shape for any classifier the caller can load
+(an ONNX export, for instance): it is built once per task and scores batches of texts.
 """
 
 from __future__ import annotations
@@ -21,78 +12,61 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Word weights of the lexicon model: positive words above 0, negative below.
-POSITIVE_WORDS = {
-    "good": 1.0, "great": 1.5, "excellent": 2.0, "amazing": 2.0, "awesome": 2.0, "love": 1.5,
-    "loved": 1.5, "loves": 1.5, "perfect": 2.0, "fantastic": 2.0, "wonderful": 2.0, "best": 1.5,
-    "nice": 1.0, "happy": 1.0, "recommend": 1.0, "recommended": 1.0, "smooth": 1.0, "fast": 0.5,
-    "quick": 0.5, "easy": 0.5, "works": 0.5, "worth": 1.0, "solid": 1.0, "reliable": 1.0,
-    "comfortable": 1.0, "beautiful": 1.5, "pleased": 1.0, "satisfied": 1.0, "quality": 0.3,
-    "sturdy": 1.0, "like": 0.5, "fine": 0.3, "ok": 0.2, "okay": 0.2, "glad": 1.0, "impressed": 1.5,
-    "better": 1.0, "perfectly": 1.5, "quickly": 0.5, "quiet": 0.5, "efficient": 1.0, "buy": 0.5,
-    "value": 0.5, "thanks": 0.5,
-    "bien": 1.0, "bueno": 1.0, "excelente": 2.0, "gut": 1.0, "super": 1.0, "bon": 1.0, "parfait": 2.0,
-}
-NEGATIVE_WORDS = {
-    "bad": -1.5, "terrible": -2.0, "awful": -2.0, "horrible": -2.0, "worst": -2.0, "poor": -1.5,
-    "broken": -1.5, "broke": -1.5, "disappointed": -1.5, "disappointing": -1.5, "waste": -1.5,
-    "useless": -2.0, "cheap": -0.5, "slow": -0.5, "hate": -1.5, "hated": -1.5, "return": -0.5,
-    "returned": -1.0, "refund": -1.0, "defective": -2.0, "late": -0.5, "never": -0.5, "wrong": -1.0,
-    "missing": -1.0, "damaged": -1.5, "fake": -1.5, "flimsy": -1.0, "stopped": -1.0, "noisy": -0.5,
-    "problem": -1.0, "problems": -1.0, "issue": -0.5, "issues": -0.5, "annoying": -1.0,
-    "worse": -1.5, "loud": -0.5, "overpriced": -1.0, "leaks": -1.0, "cracked": -1.5,
-    "malo": -1.5, "schlecht": -1.5, "mauvais": -1.5, "nul": -1.5,
-}
-# Words that flip the weight of the word after them.
-NEGATORS = ["not", "no", "never", "don't", "doesn't", "didn't", "isn't", "wasn't", "can't", "won't"]
-
 SENTIMENT_SCHEMA = "label string, score double"
+#: Columns into which words, and word pairs, are hashed.
+HASHED = 1 << 16
 
 
-def _weights() -> Column:
-    words = {**POSITIVE_WORDS, **NEGATIVE_WORDS}
-    return F.create_map(*[x for w, v in sorted(words.items()) for x in (F.lit(w), F.lit(float(v)))])
-
-
-def lexicon_margin(text: Column) -> Column:
-    """Sum of word weights, a negator flipping the next word."""
-    tokens = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}']+"), lambda t: t != F.lit(""))
-    weights = _weights()
-    negators = F.array(*[F.lit(w) for w in NEGATORS])
-
-    def weight(t: Column, i: Column) -> Column:
-        w = F.coalesce(F.try_element_at(weights, t), F.lit(0.0))
-        prev = F.when(i > 0, F.element_at(tokens, i))
-        flip = F.when(F.coalesce(F.array_contains(negators, prev), F.lit(False)), F.lit(-1.0)).otherwise(1.0)
-        return w * flip
-
-    return F.aggregate(F.transform(tokens, weight), F.lit(0.0), lambda acc, x: acc + x)
-
-
-def lexicon_sentiment(text: Column) -> Column:
-    """``struct(label, score)`` of the lexicon model; a tie counts as positive."""
-    margin = lexicon_margin(text)
-    label = F.when(margin >= 0, F.lit("POSITIVE")).otherwise(F.lit("NEGATIVE"))
-    score = F.lit(0.5) + F.lit(0.5) * F.tanh(F.abs(margin))
-    return F.struct(label.alias("label"), score.alias("score"))
-
-
-def distinct_texts(df: DataFrame, text_col: str) -> DataFrame:
-    """Distinct non-NULL texts, compared exactly (no trimming or case folding)."""
-    return df.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text")).distinct()
+def rated_texts(reviews: DataFrame) -> DataFrame:
+    """Reviews with a text and a clear rating, and ``actual``: above 3 stars ``POSITIVE``, below ``NEGATIVE``."""
+    actual = F.when(F.col("rating") > 3, "POSITIVE").otherwise("NEGATIVE")
+    return reviews.where("review_text is not null and rating <> 3").withColumn("actual", actual)
 
 
-def score_sentiment(df: DataFrame, text_col: str = "review_text") -> DataFrame:
-    """Adds ``label`` and ``score`` to every row with a text (lexicon model).
+def fit_sentiment(rated: DataFrame) -> PipelineModel:
+    """Fits ``actual`` on ``review_text``; both kinds weigh the same in total.
 
-    Each distinct text is scored once and joined back to its rows.
+    One empty text of each kind is added, so that a table without rows, or with
+    one kind only, gives a model as well.
     """
-    scored = distinct_texts(df, text_col).select("text", lexicon_sentiment(F.col("text")).alias("s"))
-    scored = scored.select(F.col("text").alias(text_col), "s.label", "s.score")
-    return df.where(F.col(text_col).isNotNull()).join(scored, text_col, "inner").select(*df.columns, "label", "score")
+    added = rated.sparkSession.sql("VALUES ('', 'POSITIVE'), ('', 'NEGATIVE') AS t(review_text, actual)")
+    rows = rated.select("review_text", "actual").union(added)
+    rows = rows.select("review_text", (F.col("actual") == "POSITIVE").cast("double").alias("_positive"))
+    share = rows.agg(F.avg("_positive")).first()[0]
+    weighted = rows.withColumn("_weight", F.when(F.col("_positive") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
+    stages = [
+        RegexTokenizer(inputCol="review_text", outputCol="_words", pattern=r"[^\p{L}\p{N}']+"),
+        NGram(n=2, inputCol="_words", outputCol="_pairs"),
+        HashingTF(inputCol="_words", outputCol="_word_counts", numFeatures=HASHED, binary=True),
+        HashingTF(inputCol="_pairs", outputCol="_pair_counts", numFeatures=HASHED, binary=True),
+        VectorAssembler(inputCols=["_word_counts", "_pair_counts"], outputCol="_features"),
+        NaiveBayes(
+            featuresCol="_features", labelCol="_positive", weightCol="_weight", predictionCol="_predicted",
+            probabilityCol="_probability", rawPredictionCol="_margin",
+        ),
+    ]
+    return Pipeline(stages=stages).fit(weighted)
+
+
+def score_sentiment(df: DataFrame, model: PipelineModel) -> DataFrame:
+    """Adds ``label`` and ``score`` to every row whose ``review_text`` is not NULL; a tie is positive."""
+    scored = model.transform(df.where("review_text is not null"))
+    positive = vector_to_array("_probability")[1]
+    label = F.when(positive >= 0.5, "POSITIVE").otherwise("NEGATIVE")
+    return scored.select(*df.columns, label.alias("label"), F.greatest(positive, 1 - positive).alias("score"))
+
+
+def balanced_accuracy(scored: DataFrame) -> float | None:
+    """Mean over the values of ``actual`` of the share whose ``label`` agrees; None without rows."""
+    shares = scored.groupBy("actual").agg(F.avg((F.col("label") == F.col("actual")).cast("double")).alias("share"))
+    return shares.agg(F.avg("share")).first()[0]
 
 
 Scorer = Callable[[Sequence[str]], Sequence[tuple[str, float]]]

@@ -347,26 +347,35 @@ def test_predictions_use_saved_model(spark, sf001):
 
 
 def test_sentiment_labels_and_scores(spark):
-    # Made-up review texts for the test.
-    texts = ["a great lamp, my kids love it", "the handle broke and it smells terrible", "not good at all", "", "   "]
-    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "review_text string")
-    scored = {r["review_text"]: r for r in text.text.score_sentiment(df).collect()}
-    assert len(scored) == 5
-    assert scored["a great lamp, my kids love it"]["label"] == "POSITIVE"
-    assert scored["the handle broke and it smells terrible"]["label"] == "NEGATIVE"
-    assert scored["not good at all"]["label"] == "NEGATIVE"
-    assert all(0.5 <= r["score"] <= 1.0 for r in scored.values())
-
-
-def test_sentiment_agrees_with_star_ratings(spark, sf01):
-    # Ratings are held out from the scorer; 1-2 stars count as negative, 4-5 as positive.
-    scored = text.score_review_sentiment(spark, sf01).where("rating IS NOT NULL AND rating <> 3")
-    rates = scored.groupBy((F.col("rating") >= 4).alias("positive")).agg(
-        F.avg((F.col("label") == "POSITIVE").cast("double")).alias("share_positive")
-    )
-    share = {r["positive"]: r["share_positive"] for r in rates.collect()}
-    balanced_accuracy = (share[True] + (1 - share[False])) / 2
-    assert balanced_accuracy >= 0.6
+    # Made-up reviews for the test.
+    good, bad = "charming lamp, my kids adore it", "the handle snapped and it smells"
+    rows = [(good, 5), (good, 4), (bad, 1), (bad, 2), ("", 3), ("   ", None), (None, 5)]
+    df = spark.createDataFrame(rows, "review_text string, rating int")
+    found = text.text.score_sentiment(df, text.text.fit_sentiment(text.text.rated_texts(df))).collect()
+    scored = {r["review_text"]: r for r in found}
+    assert len(found) == 6 and len(scored) == 4
+    assert scored[good]["label"] == "POSITIVE"
+    assert scored[bad]["label"] == "NEGATIVE"
+    assert all(0.5 <= r["score"] <= 1.0 for r in found)
+
+
+def test_sentiment_without_ratings(spark):
+    df = spark.createDataFrame([("fine", None)], "review_text string, rating int")
+    model = text.text.fit_sentiment(text.text.rated_texts(df))
+    assert text.text.score_sentiment(df, model).count() == 1
+    assert text.text.score_sentiment(df.limit(0), model).count() == 0
+
+
+def test_sentiment_model_on_held_out_reviews(spark, sf1, tmp_path):
+    model_dir = f"{tmp_path}/model"
+    scored = text.fit_review_sentiment(spark, sf1, model_dir)
+    recorded = spark.read.parquet(f"{model_dir}/metrics").first()["balanced_accuracy"]
+    pairs = [(r["actual"], r["label"]) for r in scored.collect()]
+    shares = [np.mean([label == kind for actual, label in pairs if actual == kind]) for kind in ("POSITIVE", "NEGATIVE")]
+    assert math.isclose(recorded, np.mean(shares))
+    assert recorded >= 0.75
+    with_text = spark.read.parquet(f"{sf1}/product_reviews.parquet").where("review_text is not null").count()
+    assert text.score_review_sentiment(spark, sf1, model_dir).count() == with_text
 
 
 def test_export_one_record_per_distinct_text(spark, odd):
