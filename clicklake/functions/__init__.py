@@ -5,7 +5,6 @@ from clicklake.functions.columns import (
     calendar_features,
     category_leaf,
     day_of_week,
-    event_flag,
     exact_avg,
     is_type,
     is_weekend,
@@ -13,7 +12,6 @@ from clicklake.functions.columns import (
     split_flag,
     utc_date,
     utc_hour,
-    utc_hour_bucket,
     valid_event,
 )
 
@@ -22,7 +20,6 @@ __all__ = [
     "calendar_features",
     "category_leaf",
     "day_of_week",
-    "event_flag",
     "exact_avg",
     "is_type",
     "is_weekend",
@@ -30,6 +27,5 @@ __all__ = [
     "split_flag",
     "utc_date",
     "utc_hour",
-    "utc_hour_bucket",
     "valid_event",
 ]

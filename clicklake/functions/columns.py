@@ -41,11 +41,6 @@ def utc_hour(ts: str | Column = "event_time") -> Column:
     return F.pmod(hours, F.lit(24)).cast("int")
 
 
-def utc_hour_bucket(ts: str | Column = "event_time") -> Column:
-    """Whole hours since the epoch; used to split long per-user timelines."""
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR))
-
-
 def day_of_week(ts: str | Column = "event_time") -> Column:
     """1 for Sunday to 7 for Saturday, on the UTC date."""
     return F.dayofweek(utc_date(ts))
@@ -87,11 +82,6 @@ def percent_rate(num: str | Column, den: str | Column) -> Column:
     return F.when(d != 0, hundredths.cast("double") / F.lit(100.0))
 
 
-def event_flag(event_type: str | Column, value: str) -> Column:
-    """1 when the type equals ``value`` exactly, 0 otherwise, NULL when missing."""
-    return (_col(event_type) == F.lit(value)).cast("int")
-
-
 def is_type(value: str, event_type: str | Column = "event_type") -> Column:
     """True when the event type equals ``value`` exactly (no case folding)."""
     return _col(event_type) == F.lit(value)

@@ -76,19 +76,3 @@ def dedup_events(
 def take_batch(df: DataFrame, order_by: Sequence[str], n: int = 100) -> DataFrame:
     """The first ``n`` rows by ``order_by`` (a top-k, not a full sort)."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Stacks tables by column position, keeping duplicates."""
-    out = dfs[0]
-    for other in dfs[1:]:
-        out = out.union(other)
-    return out
-
-
-def union_by_name(*dfs: DataFrame) -> DataFrame:
-    """Stacks tables by column name; a missing column is an error."""
-    out = dfs[0]
-    for other in dfs[1:]:
-        out = out.unionByName(other)
-    return out

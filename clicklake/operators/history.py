@@ -194,11 +194,6 @@ def version_at(loads: DataFrame, ts: _dt.datetime | str) -> int:
     return int(row["v"])
 
 
-def as_of_timestamp(history: DataFrame, loads: DataFrame, ts: _dt.datetime | str) -> DataFrame:
-    """The rows as they stood at time ``ts``, by the load log."""
-    return as_of_version(history, version_at(loads, ts))
-
-
 def load_history(history: DataFrame, loads: DataFrame) -> DataFrame:
     """Per load, newest first: time, operation, rows inserted and updated.
 

@@ -316,19 +316,6 @@ def late_arrivals(df: DataFrame) -> DataFrame:
     )
 
 
-def top_products(metrics: DataFrame, k: int = 100) -> DataFrame:
-    """Products with positive revenue, highest first, cut at ``k``."""
-    return (
-        metrics.where(F.col("revenue") > 0)
-        .orderBy(
-            F.col("revenue").desc(),
-            F.col("product_id").asc_nulls_last(),
-            F.col("brand").asc_nulls_last(),
-        )
-        .limit(k)
-    )
-
-
 def weekly_retention(df: DataFrame) -> DataFrame:
     """Per week of first activity and number of weeks after it: active users and their share.
 
