@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clicklake.llm.texts import map_rows
-from clicklake.session import materialize
+from clicklake.session import materialize, new_run_dir
 from clicklake.sources.tables import read_table
 
 #: Tokens in a sequence, and the step in which lengths are counted.
@@ -160,14 +160,20 @@ def packing_plan(histogram: dict[int, int], full: int) -> list[tuple[tuple[int,
 def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, step: int = STEP) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces of 1 to ``sequence`` tokens.
 
-    ``pieces`` needs ``doc_id``, ``start`` and ``length``; all its columns are stored once, so it
-    should carry no token ids. The pieces of a sequence lie side by side from offset
-    0. No piece of an empty table gives no sequence.
+    ``pieces`` needs ``doc_id``, ``start`` and ``length``. All its columns are stored once, in a
+    run folder; only the three named ones take part in planning, and the others, such as
+    the token ids, join their places afterwards. The pieces of a sequence lie side by
+    side from offset 0. No piece of an empty table gives no sequence.
     """
-    parts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = pieces.sparkSession
+    folder = new_run_dir(spark, "pack_pieces")
+    # Stored with the pieces, the number tells repeated rows apart.
+    pieces.withColumn("_piece", F.monotonically_increasing_id()).write.parquet(folder, compression="zstd")
+    stored = spark.read.parquet(folder)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     steps = F.ceil(F.col("length") / step).cast("int")
     part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts)).cast("int")
-    pieces = materialize(pieces.withColumns({"_steps": steps, "_part": part}))
+    pieces = stored.select("_piece", "doc_id", "start", "length", steps.alias("_steps"), part.alias("_part"))
 
     counted = materialize(pieces.groupBy("_steps", "_part").agg(F.count("*").alias("count")))
     histogram = {r["_steps"]: r["count"] for r in counted.groupBy("_steps").agg(F.sum("count").alias("count")).collect()}
@@ -194,25 +200,25 @@ def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, step: int = STEP) -
 
     earlier = Window.partitionBy("_steps").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     begins = counted.withColumn("_begin", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count")
-    own = F.row_number().over(Window.partitionBy("_steps", "_part").orderBy("doc_id", "start")) - 1
+    own = F.row_number().over(Window.partitionBy("_steps", "_part").orderBy("doc_id", "start", "_piece")) - 1
     placed = pieces.withColumn("_own", own).join(begins, ["_steps", "_part"])
     placed = placed.withColumn("sequence_id", sequence_of("_steps", F.col("_begin") + F.col("_own")))
-    before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "_piece").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    return placed.drop("_steps", "_part", "_own", "_begin")
+    return stored.join(placed.select("_piece", "sequence_id", "offset"), "_piece").drop("_piece")
 
 
-def packed_layout(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Where every piece of every document lies in the training sequences.
+def packed_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The training sequences, as pieces of documents with their token ids.
 
-    The token ids themselves are represented by their CRC-32, ``ids_crc32``. The
-    tokenizer defaults to ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names.
+    Returns the columns of :func:`token_pieces`, ``sequence_id`` and ``offset``; the ``ids`` of a
+    sequence's pieces in order of ``offset`` are its tokens. The tokenizer defaults to
+    ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+    return pack_pieces(token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packed layout of all documents."""
-    return packed_layout(read_table(spark, data_dir, "documents"))
+    """Where every piece of every document lies, with the CRC-32 of its token ids."""
+    packed = packed_sequences(read_table(spark, data_dir, "documents"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clicklake.llm import (
     fingerprints,
     language,
@@ -130,7 +131,18 @@ def test_packing_is_an_exact_round_trip(docs, empty):
         assert r["offset"] == ends.get(r["sequence_id"], 0)
         ends[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(ends.values()) <= 64
-    assert packing.packed_layout(empty).count() == 0
+    assert packing.packed_sequences(empty).count() == 0
+
+
+def test_packed_sequences_hold_the_tokens(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    expected = Counter((r["doc_id"], r["start"], bytes(r["ids"])) for r in packing.token_pieces(docs, path).collect())
+    found = corpus_pipeline.pack_sequences(docs.sparkSession, docs, "").collect()
+    assert Counter((r["doc_id"], r["start"], bytes(r["ids"])) for r in found) == expected
+    sequences: dict[int, bytes] = {}
+    for r in sorted(found, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert len(sequences.get(r["sequence_id"], b"")) == 4 * r["offset"]
+        sequences[r["sequence_id"]] = sequences.get(r["sequence_id"], b"") + bytes(r["ids"])
 
 
 def test_packing_plan_uses_up_the_histogram():
