@@ -214,17 +214,39 @@ def test_toxicity_finds_marked_words(spark, empty):
 
 def test_model_probabilities_add_up(docs, empty):
     model = language_model.fit_language_model(docs)
-    for context in range(language_model.CONTEXTS):
+    values = {r["gram"]: (r["gain"], r["back"]) for r in model.grams.collect()}
+    vocabulary = sorted({w for _, t in _rows(docs) for w in t.lower().split()})
+    assert model.types == len(vocabulary) + 1
+    hashes = language_model._WordHashes()
+    for before in ("", "kara", "kara losu", "unseen", "unseen kara", "ha ha", "kara unseen"):
         total = 0.0
-        fresh = 1 / (model.types + 1)
-        for r in [*model.words.collect(), {"customers": [0.0] * 9, "tables": [0.0] * 9}]:
-            c, t = r["customers"], r["tables"]
-            parent = language_model._probability(c[0], t[0], fresh, model.customers[0], model.tables[0])
-            total += language_model._probability(c[context + 1], t[context + 1], parent, model.customers[context + 1], model.tables[context + 1])
+        for word in [*vocabulary, "", "unheard"]:
+            text = f"{before} {word}".encode()
+            at = len(before.split())
+            levels = language_model._grams(text, hashes)
+            score = values.get(int(levels[0][0][at]), (model.unknown, 0))[0]
+            for level in range(1, min(at + 1, language_model.LONGEST) + 1):
+                gram, context = (int(x[at - level + 1]) for x in levels[level][:2])
+                score += values.get(gram, (0, 0))[0] + values.get(context, (0, 0))[1]
+            total += 10**score
         assert total == pytest.approx(1)
     scored = language_model.score_texts(docs, model).collect()
     assert Counter((r["doc_id"], r["n_tokens"]) for r in scored) == Counter((i, len(t.split()) + 1) for i, t in _rows(docs))
     assert language_model.score_texts(empty, model).count() == 0
+    assert language_model.score_texts(docs, language_model.fit_language_model(empty)).count() == docs.count()
+
+
+def test_model_learns_word_order(spark):
+    # Long words, so that nothing but the real words before tells the order.
+    rng = random.Random(8)
+    words = [f"{a}{b}word" for a in "klmnprst" for b in "aeiou"]
+    phrases = [rng.sample(words, 8) for _ in range(10)]
+    train = [(i, " ".join(w for p in rng.choices(phrases, k=6) for w in p)) for i in range(100)]
+    tried = [(2 * i, " ".join(p)) for i, p in enumerate(phrases)] + [(2 * i + 1, " ".join(p[::-1])) for i, p in enumerate(phrases)]
+    schema = "doc_id bigint, text string"
+    model = language_model.fit_language_model(spark.createDataFrame(train, schema))
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(tried, schema), model).collect()}
+    assert all(scores[2 * i] > scores[2 * i + 1] + 4 for i in range(10))
 
 
 def test_fingerprints_estimate_similarity(docs):
