@@ -236,6 +236,14 @@ def test_model_probabilities_add_up(docs, empty):
     assert language_model.score_texts(docs, language_model.fit_language_model(empty)).count() == docs.count()
 
 
+def test_totals_are_renewed_three_times(spark, monkeypatch):
+    seeds = set()
+    seat_grams = language_model._seat_grams
+    monkeypatch.setattr(language_model, "_seat_grams", lambda rows, seed: seeds.add(seed) or seat_grams(rows, seed))
+    language_model.fit_language_model(spark.createDataFrame([("kalo mira kalo mira",)], "text string"))
+    assert len(seeds) >= 3
+
+
 def test_model_learns_word_order(spark):
     # Long words, so that nothing but the real words before tells the order.
     rng = random.Random(8)
