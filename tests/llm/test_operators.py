@@ -188,6 +188,19 @@ def test_fuzzy_notices(spark):
     assert labels == {0: [("mit", False)], 1: [("mit", True)], 2: [], 3: [], 4: [("apache-2", True)], 5: []}
 
 
+def test_pipeline_keeps_clean_documents(spark):
+    rng = random.Random(9)
+    words = [a + b + c for a in "klmnprst" for b in "aeiou" for c in ("ra", "su", "to", "vi")]
+    texts = [" ".join(rng.choices(words, k=60)) for _ in range(6)]
+    ids = [None, None, 5, 5, -3, 10]
+    rows = [(i, t, None, "a", len(t)) for i, t in zip(ids, texts, strict=True)]
+    rows += [(11, texts[5], None, "a", 1), (None, texts[4], None, "a", 1), rows[2], (12, "?! 12", None, "a", 5), (13, None, None, "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for stage in (corpus_pipeline.keep_languages, corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, "").localCheckpoint()
+    assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter(zip(ids, texts, strict=True))
+
+
 def test_languages_are_told_apart(spark, empty):
     rng = random.Random(6)
     syllables = {"aa": ["ka", "lo", "mi", "ne", "su"], "bb": ["sch", "er", "ung", "pf", "ent"]}
