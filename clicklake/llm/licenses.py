@@ -19,11 +19,37 @@ from clicklake.sources.tables import read_table
 
 #: Label, notice as lower-case words, and the word that no error may touch:
 #: it tells one license from another.
-NOTICES = (
+BASE_NOTICES = (
     ("mit", "under the mit license", "mit"),
     ("apache-2", "apache license version 2", "2"),
     ("cc-by-nc", "cc by nc", "nc"),
 )
+#: The short Creative Commons notices allow no error; their longer wordings do.
+NOTICES = (
+    *BASE_NOTICES,
+    ("mit", "under mit license", "mit"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "permission"),
+    ("apache-2", "apache license 2 0", "2"),
+    ("apache-2", "apache 2 0 license", "2"),
+    ("bsd", "under the bsd license", "bsd"),
+    ("bsd", "under bsd license", "bsd"),
+    ("bsd", "bsd 2 clause", "bsd"),
+    ("bsd", "bsd 3 clause", "bsd"),
+    ("gpl", "gnu general public license", "general"),
+    ("gpl", "under the gpl", "gpl"),
+    ("lgpl", "gnu lesser general public license", "lesser"),
+    ("agpl", "gnu affero general public license", "affero"),
+    ("mpl", "mozilla public license", "mozilla"),
+    ("cc-by-nc", "under cc by nc", "nc"),
+    ("cc-by-nc", "cc by nc license", "nc"),
+    ("cc-by-nc", "creative commons attribution noncommercial", "noncommercial"),
+    ("cc-by-nc", "creative commons attribution non commercial", "commercial"),
+    ("cc-by-sa", "cc by sa", "sa"),
+    ("cc-by-sa", "under cc by sa", "sa"),
+    ("cc-by-sa", "cc by sa license", "sa"),
+    ("cc-by-sa", "creative commons attribution sharealike", "sharealike"),
+    ("cc-by-sa", "creative commons attribution share alike", "alike"),
+)
 
 #: ASCII letters lower-cased; every other ASCII character but digits ends a word.
 _WORD_BYTES = bytes(
@@ -103,10 +129,11 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License labels of every document, with where exact notices stand.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of exact
-    notices; ``labels`` and ``score`` (the best similarity) also of misspelt ones.
+    BASE_NOTICES; ``labels`` and ``score`` (the best similarity) of all notices, also
+    misspelt ones.
     """
     found = find_notices(read_table(spark, data_dir, "documents"))
-    exact = F.filter("spans", lambda s: s["errors"] == 0)
+    exact = F.filter("spans", lambda s: (s["errors"] == 0) & s["text"].isin([phrase for _, phrase, _ in BASE_NOTICES]))
 
     def labels(spans: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")

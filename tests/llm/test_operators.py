@@ -185,7 +185,23 @@ def test_fuzzy_notices(spark):
     texts = ["Under the MIT License.", "under teh MIT license", "under the BSD license", "Apache License, Version 3", "apache licence version 2", None]
     found = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
     labels = {r["doc_id"]: [(s["label"], s["errors"] > 0) for s in r["spans"]] for r in found}
-    assert labels == {0: [("mit", False)], 1: [("mit", True)], 2: [], 3: [], 4: [("apache-2", True)], 5: []}
+    assert labels == {0: [("mit", False)], 1: [("mit", True)], 2: [("bsd", False)], 3: [], 4: [("apache-2", True)], 5: []}
+
+
+def test_notices_of_many_licenses(spark, tmp_path):
+    # Notices made up for the test, some of them misspelt.
+    texts = {
+        "released under MIT license": "mit",
+        "GNU General Public License v3": "gpl",
+        "the Mozilla Pubic License": "mpl",
+        "shared undr CC BY-NC 4.0": "cc-by-nc",
+        "CC BY-SA": "cc-by-sa",
+        "nothing of that kind": "",
+    }
+    spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(licenses.license_notices(spark, str(tmp_path)).collect())
+    assert [r["labels"] for r in found] == list(texts.values())
+    assert [r["n_base"] for r in found] == [0, 0, 0, 1, 0, 0]
 
 
 def test_pipeline_keeps_clean_documents(spark):
