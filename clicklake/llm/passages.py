@@ -9,7 +9,6 @@ brings them together, and all but the earliest are marked.
 from __future__ import annotations
 
 import pickle
-import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import groupby
@@ -23,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.llm.texts import map_rows, utf8
+from clicklake.llm.texts import cut_words, free_name, map_rows, utf8
 from clicklake.sources.tables import read_table
 
 #: Words in a window.
@@ -162,20 +161,6 @@ def repeated_spans(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _cut(text: bytes | None, flat: np.ndarray | None) -> tuple[bytes | None, int, int]:
-    """The text without the words in the spans, its number of words, and how many went."""
-    count = len((text or b"").split())
-    if flat is None or not count:
-        return text, count, 0
-    gone = np.zeros(count + 1, bool)
-    for start, end in flat.reshape(-1, 2).tolist():
-        gone[start:end] = True
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8))).tolist()
-    begins = [m.start() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)] + [len(text)]
-    marks = [0, *(begins[e] for e in edges), len(text)]
-    return b"".join(text[a:b] for a, b in zip(marks[::2], marks[1::2], strict=True)), count, int(gone[:count].sum())
-
-
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """Documents without the passages that stand earlier, see :func:`repeated_spans`.
 
@@ -188,7 +173,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("text binary, n_words bigint, n_removed bigint")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_cut, texts, spans), columns=["text", "n_words", "n_removed"])
+        return pd.DataFrame(map(cut_words, texts, spans), columns=["text", "n_words", "n_removed"])
 
     spans = repeated_spans(docs).select(
         F.col("doc_id").alias("_doc_id"), F.flatten(F.transform("spans", lambda s: F.array(s["start"], s["end"]))).alias("_spans")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,45 @@ def utf8(text_col: str = "text") -> Column:
     return F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias(text_col)
 
 
+def free_name(rows: DataFrame, wish: str) -> str:
+    """``wish``, with underscores before it until ``rows`` has no column of that name."""
+    taken = {c.lower() for c in rows.columns}
+    while wish.lower() in taken:
+        wish = "_" + wish
+    return wish
+
+
+def batches_by_size(rows: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
+    """Rows in lists that end once their last columns together have ``size`` bytes or characters."""
+    some, held = [], 0
+    for row in rows:
+        some.append(row)
+        held += len(row[-1] or "")
+        if held >= size:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
+
+
+def cut_words(text: bytes | None, spans: np.ndarray | None) -> tuple[bytes | None, int, int]:
+    """The text without the words in the spans, its number of words, and how many went.
+
+    ``spans`` holds first words and ends in turn, counted from 0, the ends exclusive. A word goes
+    with the white space after it; the rest is unchanged.
+    """
+    count = len((text or b"").split())
+    if spans is None or not len(spans) or not count:
+        return text, count, 0
+    gone = np.zeros(count + 1, bool)
+    for start, end in spans.reshape(-1, 2).tolist():
+        gone[start:end] = True
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8))).tolist()
+    begins = [m.start() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)] + [len(text)]
+    marks = [0, *(begins[e] for e in edges), len(text)]
+    return b"".join(text[a:b] for a, b in zip(marks[::2], marks[1::2], strict=True)), count, int(gone[:count].sum())
+
+
 def small_batches(spark: SparkSession) -> None:
     """Lets the session pass at most BATCH rows to Python at a time, since texts may be long."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
