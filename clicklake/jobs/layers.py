@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklake.jobs.common import APRIL, FEED, MARCH, dated_silver, events
-from clicklake.operators import clean, layout, reports
+from clicklake.operators import clean, layout, lookup, reports
 from clicklake.plans import gold, layers
 from clicklake.schema import EVENT_SCHEMA
 from clicklake.session import new_run_dir
 from clicklake.sources import feed, sinks
+from clicklake.sources.reuse import stored_once
 from clicklake.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -258,6 +259,23 @@ PARTITION_SILVER_BY_DATE_TYPE_SQL = COMBINE_SILVER_MONTHS_SQL
 LOOKUP_DATE = dt.date(2025, 4, 10)
 
 
+def _stored_silver(spark: SparkSession, data_dir: str, form: str) -> str:
+    """Folder of both months' dated silver rows, written anew only when the event tables have changed.
+
+    ``form`` is ``plain``, ``by_day`` (a folder per date and event type) or ``clustered`` (also by user and product).
+    """
+
+    def write(folder: str) -> None:
+        if form == "clustered":
+            source = layout.read_layout(spark, _stored_silver(spark, data_dir, "by_day"), SILVER_ALL_SCHEMA)
+            layout.write_zordered(source, folder)
+            return
+        both = dated_silver(spark, data_dir, MARCH).union(dated_silver(spark, data_dir, APRIL))
+        layout.write_partitioned(both, folder, layout.FOLDERS if form == "by_day" else ())
+
+    return stored_once(spark, f"silver_{form}", [table_path(data_dir, t) for t in (MARCH, APRIL)], write)
+
+
 def purchase_lookup_by_day(
     spark: SparkSession,
     data_dir: str,
@@ -267,12 +285,11 @@ def purchase_lookup_by_day(
 ) -> DataFrame:
     """One day's rows of one type from the combined silver events.
 
-    On the laid-out folder the two equalities prune to a single folder.
+    On the laid-out folder the two equalities prune to a single folder. A second lookup on
+    unchanged event tables writes nothing.
     """
-    if laid_out:
-        table = partition_silver_by_date_type(spark, data_dir)
-    else:
-        table = combine_silver_months(spark, data_dir)
+    folder = _stored_silver(spark, data_dir, "by_day" if laid_out else "plain")
+    table = layout.read_layout(spark, folder, SILVER_ALL_SCHEMA, layout.FOLDERS if laid_out else ())
     return clean.lookup_events(table, event_type, date)
 
 
@@ -289,6 +306,44 @@ def zorder_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ZORDER_SILVER_SQL = COMBINE_SILVER_MONTHS_SQL
 
+
+def user_product_lookup(
+    spark: SparkSession, data_dir: str, user_id: int | None = None, product_id: int | None = None
+) -> DataFrame:
+    """One user's and one product's rows of the clustered silver events, with the files read and present.
+
+    Only files whose range of values holds the id are read. Without an id, the middle one of all
+    distinct ids is looked up.
+    """
+    folder = _stored_silver(spark, data_dir, "clustered")
+    ranges = stored_once(
+        spark, "silver_clustered_ranges", [folder], lambda to: lookup.write_file_ranges(spark, folder, ["user_id", "product_id"], to)
+    )
+    table = layout.read_layout(spark, folder, SILVER_ALL_SCHEMA)
+    found = []
+    for name, column, value in (("user", "user_id", user_id), ("product", "product_id", product_id)):
+        if value is None:
+            middle = reports.middle_values(table.select(column).distinct(), column)
+            value = middle[0] if middle else None
+        rows = lookup.rows_with_value(spark, folder, ranges, SILVER_ALL_SCHEMA, column, value)
+        found.append(rows.select(F.lit(name).alias("lookup"), "*"))
+    return found[0].unionByName(found[1])
+
+
+def _middle_id_sql(column: str) -> str:
+    return f"""
+(SELECT {column} FROM (SELECT {column}, row_number() OVER (ORDER BY {column}) AS place, count(*) OVER () AS n
+                       FROM (SELECT DISTINCT {column} FROM silver WHERE {column} IS NOT NULL)) WHERE place = (n + 1) // 2)
+"""
+
+
+#: The rows of both lookups; which files were read depends on the stored layout.
+LOOKUP_ROWS_SQL = f"""
+WITH silver AS ({COMBINE_SILVER_MONTHS_SQL})
+SELECT 'user' AS lookup, * FROM silver WHERE user_id = {_middle_id_sql("user_id")}
+UNION ALL SELECT 'product', * FROM silver WHERE product_id = {_middle_id_sql("product_id")}
+"""
+
 # ---------------------------------------------------------------- incremental and appends
 
 

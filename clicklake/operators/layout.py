@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
+#: The columns whose values name the folders of the event layouts.
+FOLDERS = ("event_date", "event_type")
+
 
 def _rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *[F.col(c) for c in by])
@@ -30,7 +33,7 @@ def _rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
 def write_partitioned(
     df: DataFrame,
     path: str,
-    by: Sequence[str] = ("event_date", "event_type"),
+    by: Sequence[str] = FOLDERS,
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
 ) -> DataFrame:
     """Writes ``df`` to ``path`` with one folder per value combination of ``by``.
@@ -55,13 +58,18 @@ def _write(df: DataFrame, path: str, by: list[str], rows_per_file: int) -> None:
     writer.parquet(path)
 
 
-def read_layout(spark, path: str, schema: T.StructType, by: Sequence[str]) -> DataFrame:
+def read_layout(spark, path: str, schema: T.StructType, by: Sequence[str] = FOLDERS) -> DataFrame:
     """Reads a partitioned folder with a known schema (no type guessing).
 
     Text in folder names follows an underscore, since Spark would read an empty
     name as NULL. Filters on it still choose folders.
     """
-    return spark.read.schema(schema).parquet(path).select(
+    return decode_folders(spark.read.schema(schema).parquet(path), schema, by)
+
+
+def decode_folders(rows: DataFrame, schema: T.StructType, by: Sequence[str] = FOLDERS) -> DataFrame:
+    """The columns of ``schema``, those taken from folder names without the underscore."""
+    return rows.select(
         *(F.substring(f.name, 2, 1 << 30).alias(f.name) if f.name in by and f.dataType == T.StringType() else F.col(f.name) for f in schema)
     )
 
@@ -116,7 +124,7 @@ def write_zordered(
     df: DataFrame,
     path: str,
     cols: Sequence[str] = ("user_id", "product_id"),
-    by: Sequence[str] = ("event_date", "event_type"),
+    by: Sequence[str] = FOLDERS,
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
     bits: int = 8,
 ) -> DataFrame:

@@ -118,21 +118,21 @@ def top_purchased_products(df: DataFrame, k: int = 5) -> DataFrame:
     ).limit(k)
 
 
-def exact_median(df: DataFrame, column: str, buckets: int = 1024) -> float | None:
-    """Exact median of the non-NULL values (mean of the two middle ones for an even count).
+def middle_values(df: DataFrame, column: str, buckets: int = 1024) -> tuple | None:
+    """The two middle non-NULL values in ascending order, the same one twice for an odd count.
 
     No task ever holds all values: the rows are first reduced to one count
     per distinct value (combined map-side), the values are cut into about
     ``buckets`` ranges at approximate quantiles, and only the per-range
     totals (at most ``buckets`` rows) come to the driver. They tell which
     range holds the middle rank; a window over that range's values alone
-    finds the value at that rank.
+    finds the value at that rank. ``df`` is read once.
     """
     values = materialize(
         df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
     )
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted({float(q) for q in df.approxQuantile(column, probs, 1.0 / (4 * buckets)) if q is not None})
+    cuts = sorted({float(q) for q in values.approxQuantile("v", probs, 1.0 / (4 * buckets)) if q is not None})
     if not cuts:
         return None
     bucketizer = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_vd", outputCol="b")
@@ -160,7 +160,13 @@ def exact_median(df: DataFrame, column: str, buckets: int = 1024) -> float | Non
     for rank in middle:
         row = ranked.where((F.col("upto") - F.col("n") < rank) & (F.col("upto") >= rank)).select("v").collect()
         hits.append(row[0]["v"])
-    return float((hits[0] + hits[-1]) / 2)
+    return hits[0], hits[-1]
+
+
+def exact_median(df: DataFrame, column: str) -> float | None:
+    """Exact median of the non-NULL values (mean of the two middle ones for an even count)."""
+    middle = middle_values(df, column)
+    return float((middle[0] + middle[1]) / 2) if middle else None
 
 
 def profile_events(df: DataFrame) -> DataFrame:
