@@ -10,6 +10,7 @@ from clicklake.sources.tables import read_table
 
 MARCH = "shop_events_mar"
 APRIL = "shop_events_apr"
+JUNE = "shop_events_jun"
 CORRECTIONS = "event_corrections"
 LOADS = "load_batches"
 FEED = "feed_lines"

@@ -13,6 +13,7 @@ from clicklake.session import build_session
 SHOP_TABLES = [
     "shop_events_mar",
     "shop_events_apr",
+    "shop_events_jun",
     "event_corrections",
     "load_batches",
     "feed_lines",
