@@ -17,11 +17,11 @@ from pyspark.sql import types as T
 
 from clicklake.jobs.common import APRIL, FEED, MARCH, dated_silver, events
 from clicklake.operators import clean, layout, lookup, reports
-from clicklake.plans import gold, layers
+from clicklake.plans import gold, gold_loads, layers
 from clicklake.schema import EVENT_SCHEMA
 from clicklake.session import new_run_dir
 from clicklake.sources import feed, sinks
-from clicklake.sources.reuse import stored_once
+from clicklake.sources.reuse import state_for_growing, stored_once
 from clicklake.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -351,24 +351,56 @@ def incremental_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds silver from April bronze rows in daily runs of ``received_at``.
 
     Each run takes the rows received since the stored mark up to the end of
-    its UTC day and appends the session-and-time keys silver lacks.
+    its UTC day and appends the session-and-time keys silver lacks. Silver and the mark stay
+    for the next call, which takes only rows received since then.
     """
     bronze_rows = events(spark, data_dir, APRIL)
-    root = new_run_dir(spark, "incremental_silver")
-    span = bronze_rows.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).collect()[0]
-    if span["lo"] is None:
+    root = state_for_growing(spark, "incremental_silver", [table_path(data_dir, APRIL)])
+    mark = layers.read_watermark(spark, f"{root}/_watermark")
+    new_rows = bronze_rows if mark is None else bronze_rows.where(F.col("received_at") > F.lit(mark))
+    span = new_rows.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).collect()[0]
+    ends = []
+    if span["lo"] is not None:
+        utc = dt.timezone.utc
+        first = span["lo"].astimezone(utc).date()
+        days = (span["hi"].astimezone(utc).date() - first).days + 1
+        ends = [
+            dt.datetime.combine(first + dt.timedelta(days=i + 1), dt.time(), utc) - dt.timedelta(microseconds=1)
+            for i in range(days)
+        ]
+    elif mark is None:
         return spark.createDataFrame([], SILVER_NAMED_SCHEMA)
-    utc = dt.timezone.utc
-    first = span["lo"].astimezone(utc).date()
-    days = (span["hi"].astimezone(utc).date() - first).days + 1
-    ends = [
-        dt.datetime.combine(first + dt.timedelta(days=i + 1), dt.time(), utc) - dt.timedelta(microseconds=1)
-        for i in range(days)
-    ]
     silver = layers.incremental_silver_refresh(spark, bronze_rows, root, ends)
     return silver.select(*EVENT_SCHEMA.names, "product_name")
 
 
+def incremental_gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applies April's pending loads to the stored gold metrics and returns how each day's figures were revised."""
+    root = state_for_growing(spark, "incremental_gold", [table_path(data_dir, APRIL)])
+    gold_loads.apply_loads(events(spark, data_dir, APRIL), root)
+    return gold_loads.revisions(spark, root, "daily").select(
+        "load_date",
+        "event_date",
+        "new_rows",
+        F.col("revenue").alias("daily_revenue"),
+        F.col("purchases").alias("daily_purchases"),
+        F.col("views").alias("daily_views"),
+    )
+
+
+INCREMENTAL_GOLD_METRICS_SQL = f"""
+WITH p AS (
+  SELECT CAST(timezone('UTC', received_at) AS DATE) AS load_date, event_date, count(*) AS new_rows,
+         coalesce(sum(price) FILTER (WHERE event_type = 'purchase'), 0) AS revenue,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases, count(*) FILTER (WHERE event_type = 'view') AS views
+  FROM ({DATED_SILVER_APR_SQL}) GROUP BY 1, 2
+)
+SELECT load_date, event_date, new_rows, CAST(sum(revenue) OVER w AS DECIMAL(22,2)) AS daily_revenue,
+       CAST(sum(purchases) OVER w AS BIGINT) AS daily_purchases, CAST(sum(views) OVER w AS BIGINT) AS daily_views
+FROM p WINDOW w AS (PARTITION BY event_date ORDER BY load_date)
+"""
+
+
 def append_with_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tries to append the raw feed to a copy of April; the mismatch rejects it whole."""
     target = new_run_dir(spark, "append_with_schema_check") + "/events"
