@@ -11,7 +11,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -29,6 +29,8 @@ from clicklake.sources.tables import read_table
 WINDOW = 20
 #: Words in the sequences among which the minimiser is chosen.
 SEQUENCE = 3
+#: Cells in which the runs of all minimisers are counted, to find hot ones.
+CELLS = 1 << 16
 #: Bytes of text that a task packs at a time.
 PACKED_BYTES = 8 << 20
 
@@ -43,19 +45,53 @@ class _WordHashes(dict):
         return value
 
 
-def _runs(words: list[bytes], hashes: _WordHashes) -> Iterator[tuple[int, int, int]]:
-    """Minimiser, first window and end of each run of windows that share it."""
+def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values."""
+    span = 1
+    while 2 * span <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    return np.minimum(values[: len(values) - (width - span)], values[width - span :])
+
+
+def _runs(words: list[bytes], hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Minimiser and first window of each run of windows that share it; there must be a window."""
     coded = np.array(list(map(hashes.__getitem__, words)), np.uint64)
     mixed = reduce(lambda code, i: code * np.uint64(0x9E3779B97F4A7C15) + coded[i : len(coded) - SEQUENCE + 1 + i], range(SEQUENCE), np.uint64(0))
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    least = sliding_window_view(mixed, WINDOW - SEQUENCE + 1).min(axis=1)
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]])).tolist()
-    yield from zip(least[starts].tolist(), starts, [*starts[1:], len(least)], strict=True)
+    least = _sliding_min(mixed, WINDOW - SEQUENCE + 1)
+    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    return least[starts], starts
+
+
+def _cells(minimisers: np.ndarray) -> np.ndarray:
+    """The cell, one of CELLS, in which a minimiser is counted."""
+    return (minimisers * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(48)).astype(np.int64)
+
 
+def _hot_cells(docs: DataFrame, buckets: int) -> set[int]:
+    """Cells of minimisers with more runs than four buckets hold on average, so fewer than ``buckets`` of them."""
 
-def _pack(docs: list[tuple], buckets: int, hashes: _WordHashes) -> Iterator[tuple]:
-    """Packed runs by bucket, and the spans of runs that stand earlier among ``docs``."""
+    def count(rows: Iterable[tuple]) -> Iterator[tuple]:
+        hashes, total = _WordHashes(), np.zeros(CELLS, np.int64)
+        for (text,) in rows:
+            words = text.split()
+            if len(words) >= WINDOW:
+                total += np.bincount(_cells(_runs(words, hashes)[0]), minlength=CELLS)
+        used = np.flatnonzero(total)
+        yield from zip(used.tolist(), total[used].tolist(), strict=True)
+
+    counted = map_rows(docs.select("text"), count, "cell int, runs bigint").groupBy("cell").agg(F.sum("runs").alias("runs")).collect()
+    limit = 4 * sum(r["runs"] for r in counted) / buckets
+    return {r["cell"] for r in counted if r["runs"] > limit}
+
+
+def _pack(docs: list[tuple], buckets: int, hashes: _WordHashes, hot: set[int]) -> Iterator[tuple]:
+    """Packed runs by bucket, and the spans of runs that stand earlier among ``docs``.
+
+    Runs with a hot minimiser are taken apart, and each window goes to the bucket of its own hash.
+    """
     seen: dict[bytes, tuple] = {}
     filed: dict[int, list] = {}
     for doc_id, text in sorted(docs):
@@ -63,7 +99,15 @@ def _pack(docs: list[tuple], buckets: int, hashes: _WordHashes) -> Iterator[tupl
         if len(words) < WINDOW:
             continue
         known: list[list[int]] = []
-        for minimiser, start, end in _runs(words, hashes):
+        minimisers, starts = _runs(words, hashes)
+        pieces = zip(minimisers.tolist(), starts.tolist(), [*starts[1:].tolist(), len(words) - WINDOW + 1], strict=True)
+        if hot:
+            split = np.isin(_cells(minimisers), list(hot)).tolist()
+            pieces = chain.from_iterable(
+                ((None, at, at + 1) for at in range(start, end)) if apart else ((minimiser, start, end),)
+                for apart, (minimiser, start, end) in zip(split, list(pieces), strict=True)
+            )
+        for minimiser, start, end in pieces:
             packed = b" ".join(words[start : end + WINDOW - 1])
             first = seen.setdefault(packed, (doc_id, start))
             if first != (doc_id, start):
@@ -72,7 +116,8 @@ def _pack(docs: list[tuple], buckets: int, hashes: _WordHashes) -> Iterator[tupl
                 else:
                     known.append([start, end + WINDOW - 1])
             else:
-                filed.setdefault(minimiser % buckets, []).append((doc_id, start, packed))
+                key = xxhash.xxh64_intdigest(packed) if minimiser is None else minimiser
+                filed.setdefault(key % buckets, []).append((doc_id, start, packed))
         for start, end in known:
             yield hash(doc_id) % buckets, None, doc_id, start, end
     squeeze = zstandard.ZstdCompressor(level=1).compress
@@ -128,11 +173,15 @@ def repeated_spans(docs: DataFrame, buckets: int | None = None) -> DataFrame:
 
     Returns ``doc_id`` and ``spans``, an array of ``start`` and ``end`` (word positions from
     0, end exclusive, in no order, possibly overlapping), for documents that have
-    any. ``buckets``, four per shuffle partition by default, bound what a task
-    holds in memory; copies within a task are settled before they travel.
+    any. ``buckets``, 16 per shuffle partition by default, bound what a task
+    holds in memory; copies within a task are settled before they travel. The runs of all
+    minimisers are counted first: where one line stands in a large share of the documents, the windows around
+    it are filed one by one, each under its own hash, and so spread over all buckets.
     """
-    count = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = buckets or 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    docs = docs.where("doc_id is not null").select("doc_id", utf8())
+    hot = _hot_cells(docs, count)
 
     def pack(rows: Iterable[tuple]) -> Iterator[tuple]:
         hashes, some, size = _WordHashes(), [], 0
@@ -140,9 +189,9 @@ def repeated_spans(docs: DataFrame, buckets: int | None = None) -> DataFrame:
             some.append(row)
             size += len(row[1])
             if size >= PACKED_BYTES:
-                yield from _pack(some, count, hashes)
+                yield from _pack(some, count, hashes, hot)
                 some, size = [], 0
-        yield from _pack(some, count, hashes)
+        yield from _pack(some, count, hashes, hot)
 
     def unpack(rows: Iterable[tuple]) -> Iterator[tuple]:
         expand = zstandard.ZstdDecompressor().decompress
@@ -156,7 +205,7 @@ def repeated_spans(docs: DataFrame, buckets: int | None = None) -> DataFrame:
             if runs:
                 yield from _repeats(runs)
 
-    packed = map_rows(docs.where("doc_id is not null").select("doc_id", utf8()), pack, f"bucket bigint, packed binary, doc_id {id_type}, start bigint, end bigint")
+    packed = map_rows(docs, pack, f"bucket bigint, packed binary, doc_id {id_type}, start bigint, end bigint")
     spans = map_rows(packed.repartition("bucket").sortWithinPartitions("bucket"), unpack, f"doc_id {id_type}, start bigint, end bigint")
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
@@ -165,7 +214,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     """Documents without the passages that stand earlier, see :func:`repeated_spans`.
 
     All columns of ``docs`` are kept. ``text`` loses the repeated words, each with the
-    white space after it, and is otherwise unchanged; ``_cut`` is added, a struct of
+    white space after it, and is otherwise unchanged; ``_cut`` is added (with more underscores if the name is taken), a struct of
     ``n_words`` (before) and ``n_removed``. NULL texts stay NULL and count no words.
     Repeated rows of a document are no earlier than each other, so all keep the
     same words. Rows without ``doc_id`` stay as they are.
@@ -175,13 +224,12 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(cut_words, texts, spans), columns=["text", "n_words", "n_removed"])
 
-    spans = repeated_spans(docs).select(
-        F.col("doc_id").alias("_doc_id"), F.flatten(F.transform("spans", lambda s: F.array(s["start"], s["end"]))).alias("_spans")
-    )
-    joined = docs.join(spans, F.col("doc_id") == F.col("_doc_id"), "left")
-    done = joined.withColumn("_cut", cut(F.col("text").cast("binary"), "_spans"))
-    kept = [F.col("_cut.text").cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    return done.select(*kept, F.struct("_cut.n_words", "_cut.n_removed").alias("_cut"))
+    own, found, done, cut_name = (free_name(docs, name) for name in ("_doc_id", "_spans", "_done", "_cut"))
+    flat = F.flatten(F.transform("spans", lambda s: F.array(s["start"], s["end"])))
+    spans = repeated_spans(docs).select(F.col("doc_id").alias(own), flat.alias(found))
+    joined = docs.join(spans, F.col("doc_id") == F.col(own), "left").withColumn(done, cut(F.col("text").cast("binary"), found))
+    kept = [F.col(f"{done}.text").cast("string").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    return joined.select(*kept, F.struct(f"{done}.n_words", f"{done}.n_removed").alias(cut_name))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,36 @@ def test_repeated_windows_are_cut(docs, empty):
     assert passages.cut_repeats(empty).count() == 0
 
 
+def test_a_line_in_many_documents_is_spread_and_cut(spark):
+    rng = random.Random(9)
+    line = " ".join(f"line{i}" for i in range(12))
+    texts = []
+    for _ in range(300):
+        words = [f"w{rng.randrange(5000)}" for _ in range(rng.choice((15, 40, 90)))]
+        at = rng.randrange(len(words))
+        texts.append(" ".join([*words[:at], *([line] if rng.random() < 0.4 else []), *words[at:]]))
+    texts += [f"{texts[i]} end" for i in range(0, 60, 3)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string").repartition(9)
+    assert passages._hot_cells(docs, 1000)
+    found = {r["doc_id"]: {w for a, b in r["spans"] for w in range(a, b)} for r in passages.repeated_spans(docs, 1000).collect()}
+    seen: dict[tuple, tuple] = {}
+    expected: dict[int, set] = {}
+    for doc_id, text in enumerate(texts):
+        words = text.split()
+        for i in range(len(words) - passages.WINDOW + 1):
+            if seen.setdefault(tuple(words[i : i + passages.WINDOW]), (doc_id, i)) != (doc_id, i):
+                expected.setdefault(doc_id, set()).update(range(i, i + passages.WINDOW))
+    assert found == expected
+
+
+def test_cutting_keeps_columns_with_similar_names(spark):
+    row = (1, "a " * 30, "x", 2, 3)
+    docs = spark.createDataFrame([row, (2, *row[1:])], "doc_id bigint, text string, _spans string, _doc_id int, _cut int")
+    cut = passages.cut_repeats(docs)
+    assert cut.columns == [*docs.columns, "__cut"]
+    assert {r[2:5] for r in cut.collect()} == {("x", 2, 3)}
+
+
 def test_packing_is_an_exact_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
