@@ -9,20 +9,20 @@ brings them together, and all but the earliest are marked.
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import chain, groupby
+from functools import lru_cache, reduce
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.llm.texts import cut_words, free_name, map_rows, utf8
+from clicklake.llm.texts import batches_by_size, cut_words, free_name, map_rows, utf8
 from clicklake.sources.tables import read_table
 
 #: Words in a window.
@@ -31,18 +31,47 @@ WINDOW = 20
 SEQUENCE = 3
 #: Cells in which the runs of all minimisers are counted, to find hot ones.
 CELLS = 1 << 16
+#: Bytes of text whose words are hashed together.
+HASHED_BYTES = 1 << 19
 #: Bytes of text that a task packs at a time.
 PACKED_BYTES = 8 << 20
 
 
-class _WordHashes(dict):
-    """Hashes of the words met, forgotten when there are too many."""
+#: White space, by byte, and an odd number whose powers weigh the bytes of a text.
+_BLANK = re.compile(rb"[ \t-\r]")
+_WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_WEIGHT = 0x9E3779B97F4A7C15
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+
+@lru_cache(8)
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of ``base`` modulo 2**64."""
+    powers = np.full(count, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, out=powers)
+
+
+def _word_hashes(text: bytes, weight: int = _WEIGHT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of every word of the text, and the bytes at which words start and end.
+
+    A word's bytes are summed up, weighed by powers that grow along the text, as a difference of two running
+    sums; multiplying by the inverse power then makes the sum independent of the word's place.
+    """
+    parts, at = [], 0
+    while at < len(text) or not parts:
+        # Long texts are hashed in parts that end between words.
+        blank = _BLANK.search(text, at + HASHED_BYTES)
+        data = np.frombuffer(text, np.uint8, (blank.end() if blank else len(text)) - at, at)
+        edges = np.flatnonzero(np.diff(_WHITE[data], prepend=True, append=True))
+        starts, ends = edges[::2], edges[1::2]
+        size = 1 << len(data).bit_length()
+        running = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data + np.uint64(1)) * _powers(weight, size)[: len(data)], out=running[1:])
+        hashes = (running[ends] - running[starts]) * _powers(pow(weight, -1, 1 << 64), size)[starts]
+        hashes ^= hashes >> np.uint64(32)
+        parts.append((hashes * np.uint64(0xD6E8FEB86659FD93), starts + at, ends + at))
+        at += len(data)
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,15 +83,24 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :])
 
 
-def _runs(words: list[bytes], hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Minimiser and first window of each run of windows that share it; there must be a window."""
-    coded = np.array(list(map(hashes.__getitem__, words)), np.uint64)
-    mixed = reduce(lambda code, i: code * np.uint64(0x9E3779B97F4A7C15) + coded[i : len(coded) - SEQUENCE + 1 + i], range(SEQUENCE), np.uint64(0))
+def _runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of windows that share a minimiser: its text's place in the list, the minimiser, first window and end."""
+    coded, starts, _ = _word_hashes(b"\n".join(texts))
+    if len(coded) < WINDOW:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    mixed = reduce(lambda code, i: code * np.uint64(_WEIGHT) + coded[i : len(coded) - SEQUENCE + 1 + i], range(SEQUENCE), np.uint64(0))
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     least = _sliding_min(mixed, WINDOW - SEQUENCE + 1)
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return least[starts], starts
+    begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    owner = np.searchsorted(begins, starts, side="right") - 1
+    windows = np.flatnonzero(owner[: len(least)] == owner[WINDOW - 1 :])
+    fresh = np.diff(least[windows], prepend=np.uint64(0)) != 0
+    fresh |= np.diff(windows, prepend=-2) != 1
+    first = windows[fresh]
+    last = windows[np.append(np.flatnonzero(fresh)[1:], len(windows)) - 1] if len(windows) else windows
+    word = np.searchsorted(starts, begins[owner[first]])
+    return owner[first], least[first], first - word, last + 1 - word
 
 
 def _cells(minimisers: np.ndarray) -> np.ndarray:
@@ -74,11 +112,9 @@ def _hot_cells(docs: DataFrame, buckets: int) -> set[int]:
     """Cells of minimisers with more runs than four buckets hold on average, so fewer than ``buckets`` of them."""
 
     def count(rows: Iterable[tuple]) -> Iterator[tuple]:
-        hashes, total = _WordHashes(), np.zeros(CELLS, np.int64)
-        for (text,) in rows:
-            words = text.split()
-            if len(words) >= WINDOW:
-                total += np.bincount(_cells(_runs(words, hashes)[0]), minlength=CELLS)
+        total = np.zeros(CELLS, np.int64)
+        for some in batches_by_size(rows, HASHED_BYTES):
+            total += np.bincount(_cells(_runs([text for (text,) in some])[1]), minlength=CELLS)
         used = np.flatnonzero(total)
         yield from zip(used.tolist(), total[used].tolist(), strict=True)
 
@@ -87,75 +123,85 @@ def _hot_cells(docs: DataFrame, buckets: int) -> set[int]:
     return {r["cell"] for r in counted if r["runs"] > limit}
 
 
-def _pack(docs: list[tuple], buckets: int, hashes: _WordHashes, hot: set[int]) -> Iterator[tuple]:
+def _pieces(docs: list[tuple], hot: set[int]) -> Iterator[tuple]:
+    """Document, words, and minimiser, first window and end of each run; a hot run comes window by window, without minimiser."""
+    for some in batches_by_size(docs, HASHED_BYTES):
+        owners, minimisers, starts, ends = _runs([text for _, text in some])
+        apart = np.isin(_cells(minimisers), list(hot)).tolist()
+        runs = zip(owners.tolist(), apart, minimisers.tolist(), starts.tolist(), ends.tolist(), strict=True)
+        for owner, own in groupby(runs, key=itemgetter(0)):
+            doc_id, text = some[owner]
+            words = text.split()
+            for _, split, minimiser, start, end in own:
+                if split:
+                    yield from ((doc_id, words, None, at, at + 1) for at in range(start, end))
+                else:
+                    yield doc_id, words, minimiser, start, end
+
+
+def _pack(docs: list[tuple], buckets: int, hot: set[int]) -> Iterator[tuple]:
     """Packed runs by bucket, and the spans of runs that stand earlier among ``docs``.
 
     Runs with a hot minimiser are taken apart, and each window goes to the bucket of its own hash.
     """
     seen: dict[bytes, tuple] = {}
     filed: dict[int, list] = {}
-    for doc_id, text in sorted(docs):
-        words = text.split()
-        if len(words) < WINDOW:
-            continue
-        known: list[list[int]] = []
-        minimisers, starts = _runs(words, hashes)
-        pieces = zip(minimisers.tolist(), starts.tolist(), [*starts[1:].tolist(), len(words) - WINDOW + 1], strict=True)
-        if hot:
-            split = np.isin(_cells(minimisers), list(hot)).tolist()
-            pieces = chain.from_iterable(
-                ((None, at, at + 1) for at in range(start, end)) if apart else ((minimiser, start, end),)
-                for apart, (minimiser, start, end) in zip(split, list(pieces), strict=True)
-            )
-        for minimiser, start, end in pieces:
-            packed = b" ".join(words[start : end + WINDOW - 1])
-            first = seen.setdefault(packed, (doc_id, start))
-            if first != (doc_id, start):
-                if known and known[-1][1] >= start:
-                    known[-1][1] = end + WINDOW - 1
-                else:
-                    known.append([start, end + WINDOW - 1])
+    known: dict[object, list[list[int]]] = {}
+    for doc_id, words, minimiser, start, end in _pieces(sorted(docs), hot):
+        packed = b" ".join(words[start : end + WINDOW - 1])
+        first = seen.setdefault(packed, (doc_id, start))
+        if first != (doc_id, start):
+            spans = known.setdefault(doc_id, [])
+            if spans and spans[-1][0] <= start <= spans[-1][1]:
+                spans[-1][1] = end + WINDOW - 1
             else:
-                key = xxhash.xxh64_intdigest(packed) if minimiser is None else minimiser
-                filed.setdefault(key % buckets, []).append((doc_id, start, packed))
-        for start, end in known:
+                spans.append([start, end + WINDOW - 1])
+        else:
+            key = xxhash.xxh64_intdigest(packed) if minimiser is None else minimiser
+            filed.setdefault(key % buckets, []).append((doc_id, start, packed))
+    for doc_id, spans in known.items():
+        for start, end in spans:
             yield hash(doc_id) % buckets, None, doc_id, start, end
     squeeze = zstandard.ZstdCompressor(level=1).compress
     for bucket, runs in filed.items():
         yield bucket, squeeze(pickle.dumps(tuple(zip(*runs, strict=True)))), None, None, None
 
 
+def _window_codes(code: np.ndarray, multiplier: int) -> np.ndarray:
+    """For each window, the sum of its words' codes times descending powers of the multiplier, from sums over 1, 2, 4, ... words."""
+    total, done, part, span = code[:0], 0, code, 1
+    while span <= WINDOW:
+        power = np.uint64(pow(multiplier, span, 1 << 64))
+        if WINDOW & span:
+            count = len(code) - done - span + 1
+            total = total[:count] * power + part[done : done + count] if done else part
+            done += span
+        if 2 * span <= WINDOW:
+            part = part[:-span] * power + part[span:]
+        span *= 2
+    return total
+
+
 def _repeats(runs: list[tuple]) -> Iterator[tuple]:
     """Document, first word and end of the windows that equal an earlier one."""
     runs.sort(key=itemgetter(0, 1))
-    words = b" ".join(map(itemgetter(2), runs)).split()
-    numbers = {w: i for i, w in enumerate(dict.fromkeys(words))}
-    coded = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    del words, numbers
+    text = b" ".join(map(itemgetter(2), runs))
     lengths = np.fromiter((p.count(b" ") + 1 for _, _, p in runs), np.int64, len(runs))
     ends = np.cumsum(lengths)
-    whole = np.ones(len(coded), bool)
+    whole = np.ones(ends[-1], bool)
     whole[(ends[:, None] - np.arange(1, WINDOW)).ravel()] = False
     places = np.flatnonzero(whole)
     run = np.repeat(np.arange(len(runs)), lengths - WINDOW + 1)
-    windows = sliding_window_view(coded, WINDOW)
-    for multiplier in range(0x9E3779B97F4A7C15, 1 << 64, 2):
-        # A window's code sums its word numbers, each times a power of the multiplier.
-        code = (coded.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
-        code ^= code >> np.uint64(31)
-        total = np.zeros(len(windows), np.uint64)
-        for i in range(WINDOW):
-            total = total * np.uint64(multiplier) + code[i : i + len(total)]
-        keys = total[places]
+    for weight in range(_WEIGHT, 1 << 64, 2):
+        coded, begin, end = _word_hashes(text, weight)
+        keys = _window_codes(coded, weight)[places]
         order = np.argsort(keys, kind="stable")
         fresh = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
         leader = order[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
         later, leader = order[~fresh], leader[~fresh]
-        # Equal codes must mean equal words; otherwise another multiplier is taken.
-        if all(
-            np.array_equal(windows[places[later[i : i + 50_000]]], windows[places[leader[i : i + 50_000]]])
-            for i in range(0, len(later), 50_000)
-        ):
+        # Equal codes must mean equal words; otherwise another weight is taken.
+        spans = (x[places[w] + more].tolist() for w in (later, leader) for x, more in ((begin, 0), (end, WINDOW - 1)))
+        if all(text[a:b] == text[c:d] for a, b, c, d in zip(*spans, strict=True)):
             break
     start = np.fromiter(map(itemgetter(1), runs), np.int64, len(runs))[run] + places - (ends - lengths)[run]
     # Repeated rows of one document have windows at the same place; none is earlier.
@@ -184,14 +230,14 @@ def repeated_spans(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     hot = _hot_cells(docs, count)
 
     def pack(rows: Iterable[tuple]) -> Iterator[tuple]:
-        hashes, some, size = _WordHashes(), [], 0
+        some, size = [], 0
         for row in rows:
             some.append(row)
             size += len(row[1])
             if size >= PACKED_BYTES:
-                yield from _pack(some, count, hashes, hot)
+                yield from _pack(some, count, hot)
                 some, size = [], 0
-        yield from _pack(some, count, hashes, hot)
+        yield from _pack(some, count, hot)
 
     def unpack(rows: Iterable[tuple]) -> Iterator[tuple]:
         expand = zstandard.ZstdDecompressor().decompress

@@ -29,6 +29,7 @@ from clicklake.llm import (
     toxicity,
 )
 from clicklake.llm.components import connected_components
+from clicklake.llm.texts import utf8
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size int, _language string"
 
@@ -121,7 +122,7 @@ def test_a_line_in_many_documents_is_spread_and_cut(spark):
         texts.append(" ".join([*words[:at], *([line] if rng.random() < 0.4 else []), *words[at:]]))
     texts += [f"{texts[i]} end" for i in range(0, 60, 3)]
     docs = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string").repartition(9)
-    assert passages._hot_cells(docs, 1000)
+    assert passages._hot_cells(docs.select(utf8()), 1000)
     found = {r["doc_id"]: {w for a, b in r["spans"] for w in range(a, b)} for r in passages.repeated_spans(docs, 1000).collect()}
     seen: dict[tuple, tuple] = {}
     expected: dict[int, set] = {}
