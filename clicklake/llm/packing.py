@@ -33,19 +33,29 @@ END_ID = 1
 
 
 class _WordIds(dict):
-    """Token ids of words, as little-endian 32-bit numbers."""
+    """Token ids of words, as little-endian 32-bit numbers.
+
+    When there are too many, they are set aside, and those that are met again are taken back;
+    what is still aside the next time is forgotten. So frequent words are tokenized once.
+    """
 
     #: Parts the words that are tokenized together; it has a token of its own.
     MARK = "~"
+    MOST = 250_000
 
     def __init__(self, path: str) -> None:
+        self.aside: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
 
     def learn(self, words: set[str]) -> None:
-        if len(self) > 150_000:
+        if len(self) > self.MOST:
+            self.aside = dict(self)
             self.clear()
         new = words - self.keys()
+        again = new & self.aside.keys()
+        self.update(zip(again, map(self.aside.pop, again), strict=True))
+        new -= again
         marked = {w for w in new if self.MARK in w}
         for word in marked:
             self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
