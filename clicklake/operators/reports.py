@@ -163,9 +163,9 @@ def middle_values(df: DataFrame, column: str, buckets: int = 1024) -> tuple | No
     return hits[0], hits[-1]
 
 
-def exact_median(df: DataFrame, column: str) -> float | None:
+def exact_median(df: DataFrame, column: str, buckets: int = 1024) -> float | None:
     """Exact median of the non-NULL values (mean of the two middle ones for an even count)."""
-    middle = middle_values(df, column)
+    middle = middle_values(df, column, buckets)
     return float((middle[0] + middle[1]) / 2) if middle else None
 
 
