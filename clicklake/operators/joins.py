@@ -93,9 +93,13 @@ def with_brand_counts(df: DataFrame) -> DataFrame:
     return kept.join(counts, "brand", "inner").select(*df.columns, "brand_event_count")
 
 
-def with_product_stats(df: DataFrame) -> DataFrame:
-    """Adds ``product_event_count`` and ``product_avg_price`` (non-NULL prices)."""
-    stats = df.groupBy("product_id").agg(
+def with_product_stats(df: DataFrame, described: DataFrame | None = None) -> DataFrame:
+    """Adds ``product_event_count`` and ``product_avg_price`` (non-NULL prices).
+
+    They describe the rows of ``described``, by default ``df`` itself. If ``df`` comes from joins that keep
+    every row once, passing what it was joined from saves doing those joins twice.
+    """
+    stats = (df if described is None else described).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("product_event_count"),
         exact_avg("price").alias("product_avg_price"),
     )

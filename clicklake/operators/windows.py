@@ -4,18 +4,17 @@ A plain ``Window.partitionBy("user_id")`` sends every row of a user to one
 task. Anonymous rows (NULL user) all form one user, and an automated user can
 hold a large share of the table, so that task would hold a third of the data.
 
-Instead the running total is computed in two levels:
-
-1. Each user's timeline is cut into time buckets (an hour by default). The window runs per
-   ``(user, bucket)``, with the default RANGE frame so rows at the same time
-   share one value, giving the running total inside the bucket.
-2. The totals of whole buckets are aggregated (a small table: one row per
-   user and active hour) and a window over those gives, per bucket, the sum
-   of all earlier buckets of the user.
-
-The result is the bucket offset plus the in-bucket value, which equals the
-single-window answer exactly. The hot user's rows are spread over as many
-tasks as it has active hours.
+Instead the running total is computed in three levels:
+
+1. The rows of a user at one time share one value, so they are totalled first, before
+   they are shuffled.
+2. Each user's timeline is cut into time buckets (an hour by default). A window per
+   ``(user, bucket)`` gives the running total inside the bucket.
+3. The totals of whole buckets (one row per user and active hour) are summed by a second
+   window, giving per bucket the total of all earlier ones.
+
+The sum of both equals the single-window answer exactly and is joined back to the rows. However
+busy an hour is, its window holds at most one row per instant.
 """
 
 from __future__ import annotations
@@ -29,6 +28,9 @@ from pyspark.sql.window import Window
 #: larger table of bucket totals.
 HOUR = 3600
 
+#: The time, in microseconds, given to rows without one.
+_BEFORE_ALL = -(1 << 62)
+
 
 def _running(
     df: DataFrame,
@@ -40,32 +42,29 @@ def _running(
     out_type: str,
     bucket_seconds: int,
 ) -> DataFrame:
-    # The user key is split into a value with NULL replaced and a NULL flag, so
-    # the window, the bucket totals and the join all use the same plain keys:
-    # the join then reuses the window's partitioning instead of shuffling the
-    # rows a second time when the offsets are too large to broadcast.
-    keys = ["_ukey", "_unull", "_bucket"]
-    filler = F.lit(0).cast(df.schema[user].dataType)
-    bucketed = df.withColumns(
+    # The user key is split into a value with NULL replaced and a NULL flag, so that
+    # the join has plain keys. Rows without a time come before all others.
+    user_keys = ["_ukey", "_unull"]
+    keyed = df.withColumns(
         {
-            "_ukey": F.coalesce(F.col(user), filler),
+            "_ukey": F.coalesce(F.col(user), F.lit(0).cast(df.schema[user].dataType)),
             "_unull": F.col(user).isNull(),
-            "_bucket": F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)),
-            "_v": value,
+            "_at": F.coalesce(F.unix_micros(F.col(ts).cast("timestamp")), F.lit(_BEFORE_ALL)),
         }
     )
-    inner = Window.partitionBy(*keys).orderBy(ts)
-    local = bucketed.withColumn("_local", agg(F.col("_v")).over(inner))
+    instants = keyed.groupBy(*user_keys, "_at").agg(agg(value).alias("_v"))
+    instants = instants.withColumn("_bucket", F.floor(F.col("_at") / F.lit(bucket_seconds * 1_000_000)))
+    inside = Window.partitionBy(*user_keys, "_bucket").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    local = instants.withColumn("_local", F.sum("_v").over(inside))
 
-    per_bucket = bucketed.groupBy(*keys).agg(agg(F.col("_v")).alias("_bucket_total"))
-    earlier = Window.partitionBy("_ukey", "_unull").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, F.sum(F.col("_bucket_total")).over(earlier).alias("_offset"))
+    per_bucket = instants.groupBy(*user_keys, "_bucket").agg(F.sum("_v").alias("_bucket_total"))
+    earlier = Window.partitionBy(*user_keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*user_keys, "_bucket", F.sum("_bucket_total").over(earlier).alias("_offset"))
 
-    joined = local.join(offsets, keys, "inner")
     both_null = F.col("_offset").isNull() & F.col("_local").isNull()
     total = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
-    result = F.when(~both_null, total).cast(out_type)
-    return joined.select(*df.columns, result.alias(out))
+    totals = local.join(offsets, [*user_keys, "_bucket"]).select(*user_keys, "_at", F.when(~both_null, total).cast(out_type).alias(out))
+    return keyed.join(totals, [*user_keys, "_at"]).select(*df.columns, out)
 
 
 def running_event_count(

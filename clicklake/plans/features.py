@@ -30,7 +30,7 @@ def event_features(df: DataFrame) -> DataFrame:
     activity bucket is built from the brand's event count.
     """
     branded = df.where(F.col("brand").isNotNull())
-    enriched = with_product_stats(with_brand_counts(calendar_features(branded)))
+    enriched = with_product_stats(with_brand_counts(calendar_features(branded)), branded)
     return enriched.withColumn("user_activity_bucket", activity_bucket("brand_event_count")).select(
         *EVENT_FEATURE_COLUMNS
     )
