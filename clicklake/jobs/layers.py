@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicklake.jobs.common import APRIL, FEED, MARCH, dated_silver, events
-from clicklake.operators import clean, layout, lookup, reports
+from clicklake.jobs.common import APRIL, FEED, JUNE, MARCH, both_months, dated_silver, events
+from clicklake.operators import clean, layout, lookup, products, reports
 from clicklake.plans import gold, gold_loads, layers
 from clicklake.schema import EVENT_SCHEMA
 from clicklake.session import new_run_dir
@@ -127,6 +127,30 @@ def gold_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_DAILY_METRICS_SQL = _daily_sql(DATED_SILVER_APR_SQL)
 
 
+def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product of all event tables into ``gold.product_master``; events join it one to one."""
+    rows = both_months(spark, data_dir).unionByName(events(spark, data_dir, JUNE))
+    return sinks.overwrite_table(products.product_master(rows), "gold.product_master")
+
+
+def _agreed_sql(column: str) -> str:
+    return f"""SELECT product_id, lower(trim({column})) AS {column} FROM e WHERE trim({column}) <> '' GROUP BY product_id, lower(trim({column}))
+               QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, lower(trim({column}))) = 1"""
+
+
+PRODUCT_MASTER_SQL = f"""
+WITH e AS (SELECT DISTINCT * EXCLUDE (received_at)
+           FROM (SELECT * FROM shop_events_mar UNION ALL SELECT * FROM shop_events_apr UNION ALL SELECT * FROM shop_events_jun)),
+b AS ({_agreed_sql("brand")}),
+c AS ({_agreed_sql("category_code")}),
+p AS (SELECT product_id, price FROM e WHERE price > 0
+      QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY event_time DESC, price DESC) = 1),
+t AS (SELECT product_id, min(event_time) AS first_seen, max(event_time) AS last_seen FROM e GROUP BY 1)
+SELECT product_id, brand, category_code, price, first_seen, last_seen
+FROM t LEFT JOIN b USING (product_id) LEFT JOIN c USING (product_id) LEFT JOIN p USING (product_id)
+"""
+
+
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the April bronze, silver and gold tables and counts their rows."""
     raw = spark.read.schema(EVENT_SCHEMA).parquet(table_path(data_dir, APRIL))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklake.jobs.common import APRIL, both_months, events
-from clicklake.plans import features, models
-from clicklake.session import new_run_dir
+from clicklake.plans import buyers, features, models
+from clicklake.session import materialize, new_run_dir
 from clicklake.sources import sinks
 
 FEATURES = ["views", "cart_adds"]
@@ -124,3 +124,27 @@ def purchase_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     rows = features.split_train_test(rows)
     scored = model.transform(rows).select("product_id", "is_test", "purchases", "prediction")
     return sinks.overwrite_table(scored, "gold.purchase_predictions")
+
+
+def predict_next_buyers(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-01 00:00:00") -> DataFrame:
+    """Scores every user seen before ``cutoff`` (UTC) by how likely a purchase after it is.
+
+    The model and its measures on test users are saved; the scores come from the model as read back.
+    """
+    users = materialize(buyers.buyer_features(both_months(spark, data_dir), cutoff))
+    model_dir = new_run_dir(spark, "next_buyers_model")
+    buyers.fit_buyers(users).write().save(model_dir)
+    scored = buyers.score_buyers(PipelineModel.load(model_dir), users)
+    _recorded(buyers.buyer_measures(scored), model_dir)
+    return scored
+
+
+#: Who is scored, and who bought; the scores depend on the model.
+KNOWN_BUYERS_SQL = """
+SELECT user_id,
+       CAST(concat('0x', substr(md5(concat('42:', CAST(user_id AS VARCHAR))), 1, 8)) AS BIGINT) % 100 < 20 AS is_test,
+       coalesce(bool_or(event_type = 'purchase' AND event_time >= TIMESTAMPTZ '2025-04-01 00:00:00+00'), false) AS bought
+FROM (SELECT * FROM shop_events_mar UNION ALL SELECT * FROM shop_events_apr)
+WHERE user_id IS NOT NULL AND price > 0
+GROUP BY user_id HAVING min(event_time) < TIMESTAMPTZ '2025-04-01 00:00:00+00'
+"""
