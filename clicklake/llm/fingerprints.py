@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -21,20 +22,19 @@ from pyspark.sql import functions as F
 SAMPLES = 64
 #: Weighted words whose samples a task keeps at a time.
 KEPT = 196_608
-#: Gamma variates to choose from, as a power of two.
-_BITS = 20
 
 
 class _Samples:
-    """For weighted words: the value that decides each sample, and what the sample shows."""
+    """For weighted words and each sample: the value that decides it, with what it shows in the last 16 bits.
+
+    The least value of a text's words thus brings along what the sample shows.
+    """
 
     def __init__(self) -> None:
-        rng = np.random.default_rng(5)
-        self.gamma = rng.standard_gamma(2.0, 1 << _BITS).astype(np.float32)
-        self.log_gamma = np.log(rng.standard_gamma(2.0, 1 << _BITS)).astype(np.float32)
+        #: The exponential variate that belongs to each 16-bit number.
+        self.waits = -np.log((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.float32)
         self.rows: dict[tuple[bytes, int], int] = {}
-        self.values = np.empty((KEPT, SAMPLES), np.float32)
-        self.shown = np.empty((KEPT, SAMPLES), np.uint16)
+        self.values = np.empty((KEPT, SAMPLES))
 
     def _draw(self, words: list[tuple[bytes, int]]) -> None:
         hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w, _ in words), np.uint64, len(words))[:, None]
@@ -43,32 +43,34 @@ class _Samples:
         random ^= random >> np.uint64(29)
         random *= np.uint64(0x94D049BB133111EB)
         random ^= random >> np.uint64(32)
-        low = np.uint64((1 << _BITS) - 1)
-        rate = self.gamma[random & low]
-        shift = ((random >> np.uint64(2 * _BITS)) & low).astype(np.float32) / np.float32(1 << _BITS)
+        # Two exponential variates add up to a gamma variate of shape 2.
+        waits = self.waits.take(random.view(np.uint16).reshape(len(words), SAMPLES, 4))
+        rate, gamma = waits[..., 0] + waits[..., 1], waits[..., 2] + waits[..., 3]
+        random *= np.uint64(0xD6E8FEB86659FD93)
+        random ^= random >> np.uint64(32)
+        shift = (random >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
         step = np.floor(weights / rate + shift)
         at = slice(len(self.rows), len(self.rows) + len(words))
-        self.values[at] = self.log_gamma[(random >> np.uint64(_BITS)) & low] - rate * (step - shift + 1)
-        self.shown[at] = (random >> np.uint64(48)) + step.astype(np.int64).astype(np.uint64) * np.uint64(40503)
+        # A single-precision value leaves the last 29 bits of a double free.
+        self.values[at] = np.log(gamma) - rate * (step - shift + 1)
+        shown = random + step.astype(np.int64).astype(np.uint64) * np.uint64(40503)
+        self.values[at].view(np.uint64)[...] |= shown & np.uint64(0xFFFF)
         self.rows.update(zip(words, range(at.start, at.stop), strict=True))
 
     def fingerprint(self, text: bytes) -> bytes:
         words = list(Counter(text.lower().split()).items())
-        least, shown = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint16)
+        least = np.full(SAMPLES, np.inf)
         for start in range(0, len(words), 8192):
             some = words[start : start + 8192]
             if len(self.rows) + len(some) > KEPT:
                 self.rows.clear()
-            new = [w for w in some if w not in self.rows]
-            if new:
-                self._draw(new)
-            rows = np.fromiter(map(self.rows.__getitem__, some), np.int64, len(some))
-            values = self.values[rows]
-            best = values.argmin(axis=0)
-            found = values[best, range(SAMPLES)]
-            shown = np.where(found < least, self.shown[rows[best], range(SAMPLES)], shown)
-            least = np.minimum(found, least)
-        return shown.astype(">u2").tobytes()
+            rows = np.fromiter(map(self.rows.get, some, repeat(-1)), np.int64, len(some))
+            new = np.flatnonzero(rows < 0)
+            if len(new):
+                rows[new] = np.arange(len(new)) + len(self.rows)
+                self._draw([some[i] for i in new.tolist()])
+            least = np.minimum(least, self.values.take(rows, axis=0).min(axis=0))
+        return (least.view(np.uint64) & np.uint64(0xFFFF)).astype(">u2").tobytes()
 
 
 @cache
@@ -82,12 +84,25 @@ def fingerprint(text: Column) -> Column:
     Equal texts have equal fingerprints; letters A to Z count as lower-case. NULL,
     empty and blank texts share one of zeros.
     """
+    return fingerprints(text)[0]
+
+
+def fingerprints(*texts: str | Column) -> Column:
+    """The fingerprints of several texts of a row, in an array.
+
+    A text that the row before had too is not computed again, so comparing each text with
+    the one that follows costs little more than the fingerprints themselves.
+    """
 
-    @F.pandas_udf("binary")
-    def of_texts(texts: pd.Series) -> pd.Series:
-        return pd.Series([_samples().fingerprint(t) for t in texts], dtype=object)
+    @F.pandas_udf("array<binary>")
+    def of_rows(*columns: pd.Series) -> pd.Series:
+        found, before = [], {}
+        for row in zip(*columns, strict=True):
+            before = {t: before.get(t) or _samples().fingerprint(t) for t in row}
+            found.append([before[t] for t in row])
+        return pd.Series(found, dtype=object)
 
-    return of_texts(F.coalesce(text, F.lit("")).cast("binary"))
+    return of_rows(*(F.coalesce(t, F.lit("")).cast("binary") for t in texts))
 
 
 def likeness(one: Column, other: Column) -> Column:
