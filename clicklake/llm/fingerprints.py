@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import Counter
 from functools import cache
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -31,8 +30,6 @@ class _Samples:
     """
 
     def __init__(self) -> None:
-        #: The exponential variate that belongs to each 16-bit number.
-        self.waits = -np.log((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.float32)
         self.rows: dict[tuple[bytes, int], int] = {}
         self.values = np.empty((KEPT, SAMPLES))
 
@@ -43,9 +40,9 @@ class _Samples:
         random ^= random >> np.uint64(29)
         random *= np.uint64(0x94D049BB133111EB)
         random ^= random >> np.uint64(32)
-        # Two exponential variates add up to a gamma variate of shape 2.
-        waits = self.waits.take(random.view(np.uint16).reshape(len(words), SAMPLES, 4))
-        rate, gamma = waits[..., 0] + waits[..., 1], waits[..., 2] + waits[..., 3]
+        # Minus the logarithm of two uniform variates' product is a gamma variate of shape 2.
+        uniform = (random.view(np.uint16).reshape(len(words), SAMPLES, 4) + np.float32(0.5)) / np.float32(1 << 16)
+        rate, gamma = -np.log(uniform[..., 0] * uniform[..., 1]), -np.log(uniform[..., 2] * uniform[..., 3])
         random *= np.uint64(0xD6E8FEB86659FD93)
         random ^= random >> np.uint64(32)
         shift = (random >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
@@ -64,11 +61,10 @@ class _Samples:
             some = words[start : start + 8192]
             if len(self.rows) + len(some) > KEPT:
                 self.rows.clear()
-            rows = np.fromiter(map(self.rows.get, some, repeat(-1)), np.int64, len(some))
-            new = np.flatnonzero(rows < 0)
-            if len(new):
-                rows[new] = np.arange(len(new)) + len(self.rows)
-                self._draw([some[i] for i in new.tolist()])
+            new = [w for w in some if w not in self.rows]
+            if new:
+                self._draw(new)
+            rows = np.fromiter(map(self.rows.__getitem__, some), np.int64, len(some))
             least = np.minimum(least, self.values.take(rows, axis=0).min(axis=0))
         return (least.view(np.uint64) & np.uint64(0xFFFF)).astype(">u2").tobytes()
 
