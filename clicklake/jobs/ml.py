@@ -42,8 +42,13 @@ FROM kept k JOIN b ON k.brand = b.brand JOIN p ON k.product_id = p.product_id
 
 
 def product_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-product typed events, cart adds and purchases over both months."""
-    return sinks.overwrite_table(features.product_ml_features(both_months(spark, data_dir)), "gold.product_ml_features")
+    """Per-product typed events, cart adds and purchases over both months, into ``gold.product_ml_features``.
+
+    The returned rows are this run's own copy: another run may replace the table while they are still read.
+    """
+    rows = materialize(features.product_ml_features(both_months(spark, data_dir)))
+    sinks.overwrite_table(rows, "gold.product_ml_features")
+    return rows
 
 
 PRODUCT_ML_FEATURES_SQL = """
@@ -67,30 +72,30 @@ FROM ({PRODUCT_ML_FEATURES_SQL})
 """
 
 
-def _split(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
-    return models.complete_rows(train_test_split_products(spark, data_dir), [*cols, LABEL])
-
-
 def _recorded(metrics: DataFrame, run_dir: str) -> DataFrame:
     """Keeps the metrics of a run beside its saved models, in ``metrics``."""
     metrics.write.parquet(f"{run_dir}/metrics")
     return metrics
 
 
-def fit_and_save_linear(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Fits the linear purchase model, saves it to ``model_dir`` and reports it."""
-    data = _split(spark, data_dir, FEATURES)
+def _fit_and_save_linear(split: DataFrame, model_dir: str) -> DataFrame:
+    data = models.complete_rows(split, [*FEATURES, LABEL])
     model = models.fit_linear(data.where(~F.col("is_test")), FEATURES, LABEL)
     model.write().save(model_dir)
     intercept, coefs = models.linear_coefficients(model)
     r2 = models.evaluate_r2(model, data.where(F.col("is_test")), LABEL)
-    result = spark.createDataFrame(
+    result = split.sparkSession.createDataFrame(
         [("linear_regression", intercept, coefs[0], coefs[1], r2)],
         "model_type string, intercept double, coef_views double, coef_cart_adds double, r2 double",
     )
     return _recorded(result, model_dir)
 
 
+def fit_and_save_linear(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Fits the linear purchase model, saves it to ``model_dir`` and reports it."""
+    return _fit_and_save_linear(train_test_split_products(spark, data_dir), model_dir)
+
+
 def purchase_regression_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of purchases on typed events and cart adds; held-out R squared."""
     return fit_and_save_linear(spark, data_dir, new_run_dir(spark, "purchase_linear_model"))
@@ -98,7 +103,7 @@ def purchase_regression_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_regression_forest(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """A 100-tree random forest of purchases; held-out R squared."""
-    data = _split(spark, data_dir, FEATURES)
+    data = models.complete_rows(train_test_split_products(spark, data_dir), [*FEATURES, LABEL])
     model = models.fit_forest(data.where(~F.col("is_test")), FEATURES, LABEL, trees=trees, seed=42)
     model_dir = new_run_dir(spark, "purchase_forest_model")
     model.write().save(model_dir)
@@ -118,11 +123,10 @@ def compare_purchase_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the saved linear model for every product, into ``gold.purchase_predictions``."""
     model_dir = new_run_dir(spark, "purchase_linear_model")
-    fit_and_save_linear(spark, data_dir, model_dir)
+    split = train_test_split_products(spark, data_dir)
+    _fit_and_save_linear(split, model_dir)
     model = PipelineModel.load(model_dir)
-    rows = models.complete_rows(spark.table("gold.product_ml_features"), FEATURES)
-    rows = features.split_train_test(rows)
-    scored = model.transform(rows).select("product_id", "is_test", "purchases", "prediction")
+    scored = model.transform(models.complete_rows(split, FEATURES)).select("product_id", "is_test", "purchases", "prediction")
     return sinks.overwrite_table(scored, "gold.purchase_predictions")
 
 

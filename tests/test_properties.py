@@ -426,3 +426,11 @@ def test_metrics_are_kept_with_the_model(spark, sf001):
     folder = tempfile.mkdtemp(prefix="clicklake-model-") + "/linear"
     reported = ml.fit_and_save_linear(spark, sf001, folder).collect()
     assert spark.read.parquet(f"{folder}/metrics").collect() == reported
+
+
+def test_features_outlive_their_table(spark, sf001, sf01):
+    split = ml.train_test_split_products(spark, sf001)
+    before = _multiset(split.collect())
+    # As when another run replaces the table meanwhile.
+    ml.product_ml_features(spark, sf01)
+    assert _multiset(split.collect()) == before
