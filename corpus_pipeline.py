@@ -19,6 +19,9 @@ from clicklake.llm.passages import cut_repeats
 from clicklake.session import new_run_dir
 from clicklake.sources.tables import read_table
 
+#: Likeness to a language from which it overrules the one that a text is filed under.
+CLEAR = 0.5
+
 
 def _row_key(docs: DataFrame) -> Column:
     """Tells rows apart whose ``doc_id`` is NULL or shared by other texts; it is never NULL.
@@ -33,13 +36,14 @@ def _row_key(docs: DataFrame) -> Column:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in some language; those without text or letters go.
+    """Documents in the language that they are filed under; those without text or letters go.
 
-    A missing ``lang`` is filled in, with ``und`` when no document tells its language.
+    A text that is clearly in another language than its ``lang`` goes too. A missing ``lang`` is filled in, with ``und`` when no document tells its language.
     """
     found = identify_language(docs.where(F.col("text").rlike(r"\p{L}")), learned_profiles(docs))
+    misfiled = (F.col("lang") != F.col("_language.lang_pred")) & (F.col("_language.score") >= CLEAR)
     lang = F.coalesce("lang", "_language.lang_pred").alias("lang")
-    return found.select(*(lang if c == "lang" else F.col(c) for c in docs.columns))
+    return found.where(~F.coalesce(misfiled, F.lit(False))).select(*(lang if c == "lang" else F.col(c) for c in docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -235,6 +235,16 @@ def test_notices_of_many_licenses(spark, tmp_path):
     assert [r["n_base"] for r in found] == [0, 0, 0, 1, 0, 0]
 
 
+def test_pipeline_drops_texts_filed_under_another_language(spark):
+    # Texts made up for the test.
+    texts = {"en": "the weather was cold and they stayed in the house with the dog", "de": "das wetter war kalt und sie blieben mit dem hund im haus"}
+    rows = [(i, text, lang, "web", len(text)) for i, (lang, text) in enumerate([*texts.items()] * 5)]
+    rows += [(10, texts["de"], "en", "web", 56), (11, texts["de"], None, "web", 56)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_languages(spark, docs, "").collect()}
+    assert kept == {i: ("en", "de")[i % 2] for i in range(10)} | {11: "de"}
+
+
 def test_pipeline_keeps_clean_documents(spark):
     rng = random.Random(9)
     words = [a + b + c for a in "klmnprst" for b in "aeiou" for c in ("ra", "su", "to", "vi")]
