@@ -20,7 +20,7 @@ from clicklake.session import new_run_dir
 from clicklake.sources.tables import read_table
 
 #: Likeness to a language from which it overrules the one that a text is filed under.
-CLEAR = 0.5
+CLEAR = 0.7
 
 
 def _row_key(docs: DataFrame) -> Column:
