@@ -134,3 +134,10 @@ def test_active_users_come_near_with_small_sketches(spark):
         active, returning = found[last, days]
         assert abs(active - len(now)) <= 0.05 * len(now) + 1
         assert abs(returning - len(now & before)) <= 0.05 * len(now | before) + 1
+
+
+def test_actions_that_differ_in_where_a_null_stands_count_apart(spark):
+    at = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
+    rows = [("a", at, "x", None, 1, 1), ("a", at, None, "x", 1, 1), ("a", at, None, "x", 1, 2)]
+    events = spark.createDataFrame(rows, "user_session string, event_time timestamp, brand string, category_code string, user_id bigint, received_at int")
+    assert [r["actions"] for r in sessions.bot_sessions(events).collect()] == [2]
