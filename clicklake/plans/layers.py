@@ -148,6 +148,19 @@ def publish_layers(spark: SparkSession, raw: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def rows_silver_lacks(new_rows: DataFrame, silver_rows: DataFrame | None) -> DataFrame:
+    """One of the new rows per session and time, without those whose session and time silver has.
+
+    Two hashes stand for a key, NULL parts included. So one shuffle of the new rows serves both steps, and
+    of silver only hashes are shuffled.
+    """
+    hashes = {f"_key_{i}": F.xxhash64(F.lit(i), F.col("user_session").isNull(), *SILVER_KEYS) for i in range(2)}
+    fresh = dedup_events(new_rows.withColumns(hashes), list(hashes))
+    if silver_rows is not None:
+        fresh = fresh.join(silver_rows.select(*(h.alias(name) for name, h in hashes.items())), list(hashes), "left_anti")
+    return fresh.select(*new_rows.columns)
+
+
 def incremental_silver_run(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -168,15 +181,10 @@ def incremental_silver_run(
         F.min(F.when(F.col("price") > 0, F.col("event_time"))).alias("lo"),
     ).collect()[0]
     if bounds["lo"] is not None:
-        fresh = dedup_events(price_above(new_rows, 0), SILVER_KEYS)
+        existing = None
         if path_exists(spark, silver_path):
-            existing = (
-                spark.read.parquet(silver_path)
-                .where(F.col("event_time") >= F.lit(bounds["lo"]))
-                .select(*[F.col(k).alias(f"_have_{k}") for k in SILVER_KEYS])
-            )
-            cond = [F.col(k).eqNullSafe(F.col(f"_have_{k}")) for k in SILVER_KEYS]
-            fresh = fresh.join(existing, cond, "left_anti")
+            existing = spark.read.parquet(silver_path).where(F.col("event_time") >= F.lit(bounds["lo"]))
+        fresh = rows_silver_lacks(price_above(new_rows, 0), existing)
         fresh.withColumn("product_name", category_leaf("category_code")).write.mode("append").parquet(silver_path)
     return _utc(bounds["last"])
 

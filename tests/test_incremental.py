@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clicklake.jobs import layers
 from clicklake.jobs.common import APRIL, events
 from clicklake.plans import gold, gold_loads
+from clicklake.plans.layers import rows_silver_lacks
 from clicklake.sources.reuse import state_for_growing
 
 REBUILT = {"daily": gold.daily_metrics, "category": gold.category_metrics, "product": gold.product_metrics}
@@ -84,3 +85,21 @@ def test_silver_takes_only_rows_received_since(spark, april, tmp_path):
     assert files < set(second.inputFiles())
     assert second.count() > held
     assert second.count() == second.select("user_session", "event_time").distinct().count()
+
+
+def test_new_rows_are_shuffled_once_to_find_those_silver_lacks(spark, capsys):
+    schema = "user_session string, event_time timestamp, received_at timestamp"
+    one, two = dt.datetime(2025, 4, 1, 8), dt.datetime(2025, 4, 1, 9)
+    new = spark.createDataFrame([(None, one, one), (None, two, two), (None, two, one), ("", one, one), ("a", one, one), ("a", two, two)], schema)
+    silver = spark.createDataFrame([(None, one, one), ("a", two, one)], schema)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        found = rows_silver_lacks(new, silver)
+        capsys.readouterr()
+        found.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+        assert _rows(found) == _rows(spark.createDataFrame([(None, two, one), ("", one, one), ("a", one, one)], schema))
+    finally:
+        spark.conf.set(setting, before)
