@@ -10,7 +10,10 @@ which sequence it joins, so pieces find their places without meeting in one task
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -20,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from clicklake.llm.texts import map_rows
 from clicklake.session import materialize, new_run_dir
@@ -30,6 +33,10 @@ from clicklake.sources.tables import read_table
 SEQUENCE = 2048
 STEP = 8
 END_ID = 1
+#: Letters, and marks that may follow them, of words that need no more than their letters' forms before merging.
+LETTERS = string.ascii_letters + "".join(chr(c) for c in (*range(0xC0, 0x100), *range(0x410, 0x450)) if chr(c).isalpha())
+MARKS = string.punctuation.replace("'", "")
+PLAIN = re.compile(f"([{LETTERS}]+)([{re.escape(MARKS)}]*)")
 
 
 class _WordIds(dict):
@@ -37,34 +44,57 @@ class _WordIds(dict):
 
     When there are too many, they are set aside, and those that are met again are taken back;
     what is still aside the next time is forgotten. So frequent words are tokenized once.
+
+    Normalizing and splitting take most of a tokenizer's time. Words of LETTERS and MARKS go straight to its
+    merges, if it ignores case, writes each letter in its own way wherever it stands and parts letters from marks.
     """
 
-    #: Parts the words that are tokenized together; it has a token of its own.
-    MARK = "~"
     MOST = 250_000
 
     def __init__(self, path: str) -> None:
         self.aside: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
-        (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
-
-    def learn(self, words: set[str]) -> None:
+        model = {k: v for k, v in json.loads(self.tokenizer.to_str())["model"].items() if v is not None}
+        self.direct = model.pop("type") == "BPE"
+        if not self.direct:
+            return
+        # Without a cache of its own, since each word comes once.
+        self.model = models.BPE(**model | {"merges": list(map(tuple, model["merges"]))}, cache_capacity=0)
+        self.packed = {i: i.to_bytes(4, "little") for i in model["vocab"].values()}
+        self.forms = {ord(c): "".join(self._parts(c)) for c in LETTERS + MARKS}
+        parts = [LETTERS.translate(self.forms), MARKS.translate(self.forms)]
+        self.direct = self._parts(LETTERS + MARKS) == parts and LETTERS.lower().translate(self.forms) == parts[0]
+
+    def _parts(self, text: str) -> list[str]:
+        """What the tokenizer merges within, for a text without special tokens."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _merged(self, part: str) -> bytes:
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(part.translate(self.forms))])
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.aside.pop(word, None)
+        if ids is None:
+            plain = self.direct and PLAIN.fullmatch(word)
+            if plain:
+                letters, marks = plain.groups()
+                letters = letters.lower()
+                ids = self._merged(word) if letters == word else self[letters] + self[marks]
+            else:
+                ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def make_room(self) -> None:
         if len(self) > self.MOST:
             self.aside = dict(self)
             self.clear()
-        new = words - self.keys()
-        again = new & self.aside.keys()
-        self.update(zip(again, map(self.aside.pop, again), strict=True))
-        new -= again
-        marked = {w for w in new if self.MARK in w}
-        for word in marked:
-            self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        for some in batched(new - marked, 1000):
-            text = f" {self.MARK} ".join(some)
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            marks = (4 * np.flatnonzero(ids == self.mark)).tolist()
-            packed = ids.tobytes()
-            self.update(zip(some, (packed[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(packed)], strict=True)), strict=True))
+
+    def forget(self) -> None:
+        self.clear()
+        self.aside.clear()
 
 
 @cache
@@ -86,14 +116,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_
 
     def encode(rows: Iterable[tuple]) -> Iterator[tuple]:
         known = _word_ids(tokenizer)
-        for some in batched(rows, 100):
-            texts = [(text or "").replace("\n", " ").split(" ") for _, text in some]
-            known.learn(set().union(*texts))
-            for (doc_id, _), words in zip(some, texts, strict=True):
-                ids = b"".join(map(known.__getitem__, words)) + end
-                for at in range(0, len(ids), 4 * sequence):
-                    piece = ids[at : at + 4 * sequence]
-                    yield doc_id, at // 4, len(piece) // 4, len(ids) // 4, piece
+        try:
+            for some in batched(rows, 100):
+                known.make_room()
+                for doc_id, text in some:
+                    ids = b"".join(map(known.__getitem__, (text or "").replace("\n", " ").split(" "))) + end
+                    for at in range(0, len(ids), 4 * sequence):
+                        piece = ids[at : at + 4 * sequence]
+                        yield doc_id, at // 4, len(piece) // 4, len(ids) // 4, piece
+        finally:
+            # The worker process goes on to other tasks, which need the memory.
+            known.forget()
 
     return map_rows(
         docs.select("doc_id", "text"), encode, f"doc_id {id_type}, start bigint, length bigint, doc_tokens bigint, ids binary"

@@ -165,6 +165,19 @@ def test_packing_is_an_exact_round_trip(docs, empty):
     assert packing.packed_sequences(empty).count() == 0
 
 
+def test_plain_words_get_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(3)
+    words = {"".join(rng.choices(packing.LETTERS, k=rng.randint(1, 9))) + "".join(rng.choices(packing.MARKS, k=rng.randint(0, 3))) for _ in range(3000)}
+    words |= {"It's", "~", "x~y", "<|endoftext|>", "end<|endoftext|>", "e\u0301a", "ΣΑΣ", "", "a1"}
+    known = packing._WordIds(path)
+    assert known.direct
+    tokenizer = Tokenizer.from_file(path)
+    assert all(known[w] == np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words)
+
+
 def test_packed_sequences_hold_the_tokens(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     expected = Counter((r["doc_id"], r["start"], bytes(r["ids"])) for r in packing.token_pieces(docs, path).collect())
